@@ -35,6 +35,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "eligible_locations": ("listing_locations_flat",),
     "eligible_board_items": ("board_items",),
     "leads_and_spend_latest_mapping": ("client_mapping", "campaign_spend"),
+    "leads_and_spend": ("client_mapping", "campaign_spend"),
     "unmapped_sources": ("client_mapping",),
     "client_coverage": ("meta_spend_leads", "current_clients"),
 }
