@@ -217,12 +217,16 @@ def ads_overview(insights: DataFrame, today: _dt.date, months_back: int = 3) ->
 
 
 def insight_restatements(insights: DataFrame) -> DataFrame:
-    """Ad-days whose measures changed between extractions, with first and last spend."""
+    """Ad-days whose measures changed between extractions, with first and last spend.
+
+    First spend: the earliest extraction (ties: a reported spend before a NULL,
+    then the least); last spend: the latest extraction (ties: the greatest).
+    """
     tup = F.struct(*[F.col(m) for m in MEASURES])
     agg = insights.groupBy("account_id", "ad_id", "date_start").agg(
         F.count_distinct(F.to_json(tup)).alias("versions"),
         F.count(F.lit(1)).alias("extractions"),
-        F.min(F.struct(F.col("extracted_at"), F.col("spend"))).alias("_first"),
+        F.min_by(F.col("spend"), F.struct("extracted_at", F.col("spend").isNull(), "spend")).alias("_first_spend"),
         F.max(F.struct(F.col("extracted_at"), F.col("spend"))).alias("_last"),
     )
     return agg.filter(F.col("versions") > 1).select(
@@ -231,7 +235,7 @@ def insight_restatements(insights: DataFrame) -> DataFrame:
         "date_start",
         "versions",
         "extractions",
-        F.col("_first.spend").alias("first_spend"),
+        F.col("_first_spend").alias("first_spend"),
         F.col("_last.spend").alias("last_spend"),
         F.col("_last.extracted_at").alias("last_extracted_at"),
     )
