@@ -38,6 +38,15 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "leads_and_spend": ("client_mapping", "campaign_spend"),
     "unmapped_sources": ("client_mapping",),
     "client_coverage": ("meta_spend_leads", "current_clients"),
+    "location_daily_upsert": ("location_metrics",),
+    "location_upsert_changes": ("location_metrics",),
+    "location_load_report": ("location_metrics", "eligible_locations"),
+    "board_cell_updates": ("eligible_board_items", "client_kpis"),
+    "board_kpi_sync": ("eligible_board_items", "client_kpis"),
+    "sync_summary": ("board_items", "client_kpis"),
+    "first_board_items": ("eligible_board_items",),
+    "rolling_client_kpis": ("meta_spend_leads",),
+    "ad_account_mismatches": ("client_mapping", "meta_ads_daily"),
 }
 
 # Building blocks that are not reports of their own.

@@ -56,6 +56,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, _dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=False))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
