@@ -47,6 +47,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "first_board_items": ("eligible_board_items",),
     "rolling_client_kpis": ("meta_spend_leads",),
     "ad_account_mismatches": ("client_mapping", "meta_ads_daily"),
+    "attribution_match_rates": ("meta_ads_daily", "current_clients"),
 }
 
 # Building blocks that are not reports of their own.
