@@ -184,18 +184,27 @@ def rollup_by_property(
 ) -> DataFrame:
     """Load every visible shard whose property and shard day the target lacks.
 
-    The guard reads the target, keyed by property and shard table, so a shard
-    that lands late is loaded on the next run while a loaded one never is
-    again.  Returns one row per shard loaded by this run with its row count.
+    The daily guard, refined per property: a shard of property P and day D is
+    loaded when the target holds no row of P that came from a shard of day D.
+    Keying on the loaded rows' shard day (not their event date, which can
+    differ) means a loaded shard never loads again, while a late property's
+    shard loads on the next run.  The guard reads the target as it was when
+    the run started.  Returns one row per shard loaded by this run with its
+    row count.
     """
-    shards = parsed_events(web_events)
-    loaded = read_events(spark, target).select("property_id", "table_name").distinct()
-    pending = shards.join(loaded, ["property_id", "table_name"], "left_anti")
-    _append_events(pending, target)
-    counts = pending.groupBy("dataset_name", "table_name", "property_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    skipped = shards.select("dataset_name", "table_name", "property_id").distinct().join(
-        loaded, ["property_id", "table_name"], "left_semi"
+    shards = parsed_events(web_events).withColumn("_shard_day", shard_date(F.col("table_name")))
+    loaded = (
+        read_events(spark, target)
+        .select(F.col("property_id").alias("_p"), shard_date(F.col("table_name")).alias("_d"))
+        .filter(F.col("_p").isNotNull() & F.col("_d").isNotNull())
+        .distinct()
     )
+    guard = (shards["property_id"] == loaded["_p"]) & (shards["_shard_day"] == loaded["_d"])
+    pending = shards.join(loaded, guard, "left_anti")
+    skipped = shards.join(loaded, guard, "left_semi").select("dataset_name", "table_name", "property_id").distinct()
+    staged = sinks.materialize(pending.drop("_shard_day"), f"{audit}_staged_{run_date:%Y%m%d}")
+    _append_events(staged, target)
+    counts = staged.groupBy("dataset_name", "table_name", "property_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
     log = counts.select(
         F.lit(run_date).alias("run_date"),
         "dataset_name",
@@ -208,7 +217,7 @@ def rollup_by_property(
             "dataset_name",
             "table_name",
             F.lit("SKIPPED").alias("status"),
-            F.lit("shard already loaded").alias("message"),
+            F.lit("shard of this property and day already loaded").alias("message"),
         )
     )
     sinks.append(log, audit)

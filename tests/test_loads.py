@@ -53,19 +53,18 @@ def test_property_guard_picks_up_late_shards(spark, small_root, tmp_path):
     web = read_table(spark, small_root, "web_events")
     target, audit = str(tmp_path / "events"), str(tmp_path / "audit")
     cutoff = dt.datetime(2025, 1, 15)
-    rollups.rollup_by_property(spark, rollups.visible_at(web, cutoff), target, audit, cutoff.date()).count()
+    first = rollups.rollup_by_property(spark, rollups.visible_at(web, cutoff), target, audit, cutoff.date())
+    first_shards = {(r.property_id, r.table_name) for r in first.collect()}
+    visible = rollups.visible_at(web, cutoff).select("dataset_name", "table_name").distinct().count()
+    assert len(first_shards) == visible
     second = rollups.rollup_by_property(spark, web, target, audit, dt.date(2025, 3, 1))
     second_shards = {(r.property_id, r.table_name) for r in second.collect()}
-    total = rollups.read_events(spark, target)
-    early = (
-        rollups.visible_at(web, cutoff)
-        .select(F.regexp_extract("dataset_name", "analytics_(.*)$", 1).alias("property_id"), "table_name")
-        .distinct()
-        .collect()
-    )
-    assert not second_shards & {(r.property_id, r.table_name) for r in early}
-    shards_in_target = total.select("property_id", "table_name").distinct().count()
-    assert shards_in_target == web.select("dataset_name", "table_name").distinct().count()
+    assert second_shards and not second_shards & first_shards
+    third = rollups.rollup_by_property(spark, web, target, audit, dt.date(2025, 3, 2))
+    assert third.count() == 0
+    loaded = rollups.read_events(spark, target).count()
+    expected = sum(r.rows_loaded for r in first.collect()) + sum(r.rows_loaded for r in second.collect())
+    assert loaded == expected
 
 
 def test_upsert_replaces_inserts_and_is_idempotent(spark, tmp_path):
