@@ -48,6 +48,9 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "rolling_client_kpis": ("meta_spend_leads",),
     "ad_account_mismatches": ("client_mapping", "meta_ads_daily"),
     "attribution_match_rates": ("meta_ads_daily", "current_clients"),
+    "client_daily_events": ("client_mapping",),
+    "budget_tracker": ("budget_rollup", "google_daily_spend"),
+    "client_daily_summary": ("event_report_rollup", "ads_overview"),
 }
 
 # Building blocks that are not reports of their own.
