@@ -51,6 +51,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "client_daily_events": ("client_mapping",),
     "budget_tracker": ("budget_rollup", "google_daily_spend"),
     "client_daily_summary": ("event_report_rollup", "ads_overview"),
+    "google_spend_leads": ("client_mapping", "current_clients"),
 }
 
 # Building blocks that are not reports of their own.
