@@ -50,7 +50,7 @@ def shard_name(day: _dt.date) -> str:
 
 
 def _append_events(rows: DataFrame, target: str) -> None:
-    sinks.append(rows, target, [EVENT_PARTITION])
+    sinks.append(rows, target, [EVENT_PARTITION], ["property_id", "event_timestamp"])
 
 
 def rollup_daily(spark: SparkSession, web_events: DataFrame, target: str, audit: str, run_date: _dt.date) -> DataFrame:

@@ -52,10 +52,7 @@ def materialize(
     sorted within each task, so each output partition is written by few tasks and
     its files carry tight min/max statistics for the clustering keys.
     """
-    keys = [*partition_by, *cluster_by]
-    out = df
-    if keys:
-        out = out.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    out = clustered(df, [*partition_by, *cluster_by])
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -63,9 +60,22 @@ def materialize(
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to the table at ``path``."""
-    writer = df.write.mode("append")
+def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows range-partitioned and sorted on ``keys`` for a write.
+
+    Each task then holds a contiguous key range, so it writes into one or two
+    output partitions instead of all of them, while a hot partition value is
+    still split over several tasks by the later keys.  Range bounds come from a
+    sample, so no task is sized by the largest key.
+    """
+    if not keys:
+        return df
+    return df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+
+
+def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> None:
+    """Append rows to the table at ``path``, clustered on the partition columns and ``cluster_by``."""
+    writer = clustered(df, [*partition_by, *cluster_by] if partition_by else list(cluster_by)).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -95,8 +105,9 @@ def upsert_partitions(
     dynamically.  ``updates`` must hold at most one row per key.
     """
     schema = updates.select(*columns).schema
+    order = [partition_col, *[k for k in keys if k != partition_col]]
     if not has_data(spark, target):
-        updates.select(*columns).write.mode("overwrite").partitionBy(partition_col).parquet(target)
+        clustered(updates.select(*columns), order).write.mode("overwrite").partitionBy(partition_col).parquet(target)
         return
     staged = updates.select(*columns)
     touched = staged.select(partition_col).distinct()
@@ -105,7 +116,7 @@ def upsert_partitions(
     kept = in_touched.join(staged.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(staged)
     staging = f"{target.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    clustered(merged, order).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (
         spark.read.schema(schema)
         .parquet(staging)
