@@ -31,7 +31,7 @@ from spendlens.plans import (
     rollups,
 )
 from spendlens.session import apply_settings, run_folder, table_folder
-from spendlens.sources import sinks
+from spendlens.sources import sinks, views
 from spendlens.sources.tables import LOCATION_DAILY_COLUMNS, SCHEMAS, read_table
 
 RUN = RunDates()
@@ -525,3 +525,16 @@ def listing_metrics_monthly(spark: SparkSession, root: str, run: RunDates = RUN)
     i = Inputs(spark, root, run)
     return listings.listing_metrics_monthly(i.table("location_daily"), i.mapping_month())
 
+
+
+# ---------------------------------------------------------------- SQL views
+
+
+def publish_reports(spark: SparkSession, root: str, names: tuple[str, ...] = ("meta_spend_leads",)) -> list[str]:
+    """Register the raw tables and the named reports as session views for SQL users.
+
+    Each name is a job of this module; jobs that write a table register the
+    re-read table.  Returns every registered view name.
+    """
+    raw = views.register_raw_tables(spark, root)
+    return raw + views.register_views({name: globals()[name](spark, root) for name in names})
