@@ -49,7 +49,9 @@ def ensure_work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and streaming checkpoints.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    cluster names one; otherwise creates a private folder and registers it.
+    cluster names one.  Only a local session without one gets a private
+    folder; on a cluster a machine-local folder would be invisible to the
+    executors, so the setting is required there.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -57,6 +59,8 @@ def ensure_work_root(spark: SparkSession) -> str:
         current = sc._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="spendlens-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
