@@ -238,6 +238,12 @@ def client_coverage(spark: SparkSession, root: str, run: RunDates = RUN) -> Data
     return attribution.client_coverage(i.spend_leads(), clients.current_client_attributes(i.mapping()))
 
 
+def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """How fresh and complete each input table is."""
+    i = Inputs(spark, root)
+    return coverage.source_freshness({name: i.table(name) for name in coverage.FRESHNESS_SOURCES})
+
+
 # ---------------------------------------------------------------- events
 
 
