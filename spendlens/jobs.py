@@ -445,7 +445,7 @@ def location_metrics(spark: SparkSession, root: str, run: RunDates = RUN) -> Dat
 def _working_target(spark: SparkSession, i: Inputs, job: str) -> str:
     """A writable copy of the loaded listing table, partitioned by day."""
     target = f"{run_folder(spark, job)}/location_daily"
-    sinks.materialize(i.table("location_daily"), target, ("date",), ("location_id",))
+    sinks.overwrite_partitioned(i.table("location_daily"), target, ["date"], ["location_id"])
     return target
 
 

@@ -61,26 +61,46 @@ def materialize(
 
 
 def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows range-partitioned and sorted on ``keys`` for a write.
+    """Rows range-partitioned and sorted on ``keys``, for derived tables.
 
-    Each task then holds a contiguous key range, so it writes into one or two
-    output partitions instead of all of them, while a hot partition value is
-    still split over several tasks by the later keys.  Range bounds come from a
-    sample, so no task is sized by the largest key.
+    Each task holds a contiguous key range, so files carry tight min/max
+    statistics and each output partition is written by few tasks.  The range
+    bounds come from a sample of the input; use it where that input follows a
+    shuffle, so the sample rereads only the last stage.
     """
     if not keys:
         return df
     return df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
 
 
-def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> None:
-    """Append rows to the table at ``path``, clustered on the partition columns and ``cluster_by``."""
-    writer = clustered(df, [*partition_by, *cluster_by] if partition_by else list(cluster_by)).write.mode("append")
+def balanced(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
+    """Rows grouped by their output partition for a partitioned write, without a sampling pass.
+
+    The rebalance hint hash-partitions on the partition columns, and adaptive
+    execution splits a partition value too large for one task and merges small
+    ones, so each task writes into few partition folders and a busy day still
+    spreads over several tasks.
+    """
+    if not partition_by:
+        return df
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+
+
+def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+    """Append rows to the table at ``path``, grouped by partition and sorted on ``sort_by`` within it."""
+    writer = balanced(df, partition_by, sort_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def overwrite_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+    """Replace the table at ``path`` whole from a raw scan, grouped by partition without sampling."""
+    balanced(df, partition_by, sort_by).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy(*partition_by).parquet(path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when nothing was written yet."""
     if has_data(spark, path):
@@ -105,9 +125,9 @@ def upsert_partitions(
     dynamically.  ``updates`` must hold at most one row per key.
     """
     schema = updates.select(*columns).schema
-    order = [partition_col, *[k for k in keys if k != partition_col]]
+    order = [k for k in keys if k != partition_col]
     if not has_data(spark, target):
-        clustered(updates.select(*columns), order).write.mode("overwrite").partitionBy(partition_col).parquet(target)
+        balanced(updates.select(*columns), [partition_col], order).write.mode("overwrite").partitionBy(partition_col).parquet(target)
         return
     staged = updates.select(*columns)
     touched = staged.select(partition_col).distinct()
@@ -116,7 +136,7 @@ def upsert_partitions(
     kept = in_touched.join(staged.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(staged)
     staging = f"{target.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    clustered(merged, order).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    balanced(merged, [partition_col], order).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (
         spark.read.schema(schema)
         .parquet(staging)
