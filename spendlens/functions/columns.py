@@ -51,14 +51,24 @@ def key_numeric(key: Column | str) -> Column:
     return F.concat(F.lit("CG"), digits.try_cast("long").cast("string"))
 
 
+def _empty_as_null(text: Column) -> Column:
+    """NULL for empty text.
+
+    Written as a conditional rather than ``nullif``, which Spark rewrites into a
+    shared-expression projection that stops nested-field pruning of the scan
+    below it (the web events' traffic-source struct would be read whole).
+    """
+    return F.when(text != F.lit(""), text)
+
+
 def key_token(name: Column | str) -> Column:
     """Text before the first hyphen or white space; NULL when that is empty."""
-    return F.nullif(F.regexp_extract(_col(name), r"^([^-\s]*)", 1), F.lit(""))
+    return _empty_as_null(F.regexp_extract(_col(name), r"^([^-\s]*)", 1))
 
 
 def property_id(dataset_name: Column | str) -> Column:
     """Analytics property id: the text after ``analytics_`` in a dataset name."""
-    return F.nullif(F.regexp_extract(_col(dataset_name), r"analytics_(.*)$", 1), F.lit(""))
+    return _empty_as_null(F.regexp_extract(_col(dataset_name), r"analytics_(.*)$", 1))
 
 
 def strip_prefix(c: Column | str, prefix: str) -> Column:

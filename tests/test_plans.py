@@ -41,3 +41,13 @@ def test_date_filter_reaches_the_scan(spark, small_root):
 def test_projection_is_pruned(spark, small_root):
     plan = plan_text(jobs.property_daily_event_counts(spark, small_root))
     assert "ReadSchema: struct<dataset_name:string,event_date:string,event_name:string>" in plan
+
+
+def test_traffic_source_fields_are_pruned(spark, small_root):
+    df = jobs.meta_spend_leads(spark, small_root)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    wanted = (
+        "ReadSchema: struct<dataset_name:string,event_date:string,event_name:string,"
+        "collected_traffic_source:struct<manual_campaign_name:string,manual_medium:string,manual_content:string>>"
+    )
+    assert wanted in plan
