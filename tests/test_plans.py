@@ -51,3 +51,13 @@ def test_traffic_source_fields_are_pruned(spark, small_root):
         "collected_traffic_source:struct<manual_campaign_name:string,manual_medium:string,manual_content:string>>"
     )
     assert wanted in plan
+
+
+def test_google_report_skips_the_unused_traffic_field(spark, small_root):
+    df = jobs.google_spend_leads(spark, small_root)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    wanted = (
+        "collected_traffic_source:struct<manual_campaign_id:string,manual_campaign_name:string,"
+        "manual_source:string,manual_content:string>>"
+    )
+    assert wanted in plan
