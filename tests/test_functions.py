@@ -91,3 +91,18 @@ def test_property_and_shard_day(spark):
     df = spark.createDataFrame([("analytics_310000070", "events_20250228")], "d string, t string")
     row = df.select(C.property_id("d"), shard_date(F.col("t")).cast("string")).collect()[0]
     assert tuple(row) == ("310000070", "2025-02-28")
+
+
+def test_property_id_and_token_are_null_when_empty(spark):
+    rows = [("analytics_123456",), ("analytics_",), ("other",), ("",), (None,), ("-lead",), ("CG7 - x",)]
+    df = spark.createDataFrame(rows, "v string")
+    got = [tuple(r) for r in df.select(C.property_id("v"), C.key_token("v")).collect()]
+    assert got == [
+        ("123456", "analytics_123456"),
+        (None, "analytics_"),
+        (None, "other"),
+        (None, None),
+        (None, None),
+        (None, None),
+        (None, "CG7"),
+    ]
