@@ -107,29 +107,31 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The edit replaces the last quarter of a text by the beginning of the next document's.
     ``docs`` needs ``doc_id`` and ``text``; a null text counts as empty.  Rows without an
     id are left out, as they have no place in the order; of rows with equal ids the
-    greatest text counts.  Returns one row per id with both fingerprints and the
-    likeness of the first to the edited text's and to the next document's.
+    longest text counts, then the greatest.  Returns one row per id with both fingerprints
+    and the likeness of the first to the edited text's and to the next document's.
     """
-    texts = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.max(F.coalesce("text", F.lit(""))).alias("text"))
-    own = saved(texts.withColumn("signatures", signatures(F.col("text"))).withColumn("n_chars", F.length("text").cast("long")))
-    needs = following_ids(docs).join(own.select("doc_id", "n_chars"), "doc_id")
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    nexts = needs.select(F.col("doc_id").alias("id"), "next_id", quarter.alias("replaced")).join(
-        own.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"), F.col("signatures").alias("next_signatures")), "next_id"
+    docs = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = F.length("text").cast("long")
+    # Each text is read for signatures before it is shuffled, and both joins below share that shuffle.
+    own = docs.select("doc_id", F.struct(size.alias("n_chars"), "text", signatures(F.col("text")).alias("found")).alias("own"))
+    own = own.groupBy("doc_id").agg(F.max("own").alias("own"))
+    sizes = saved(docs.select("doc_id", size.alias("n_chars")).groupBy("doc_id").agg(F.floor(F.max("n_chars") / 4).cast("int").alias("replaced")))
+    pairs = following_ids(sizes).join(sizes, "doc_id").withColumnRenamed("doc_id", "id")
+    nexts = pairs.join(own, pairs["next_id"] == own["doc_id"]).select(
+        "id", "replaced", F.substring("own.text", F.lit(1), F.col("replaced")).alias("added"), F.col("own.found").alias("next_found")
     )
-    nexts = nexts.select(F.col("id").alias("doc_id"), "replaced", F.substring("next_text", F.lit(1), F.col("replaced")).alias("added"), "next_signatures")
-    both = own.join(nexts, "doc_id").withColumn(
-        "edited", F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("replaced")).cast("int")), F.col("added"))
-    )
-    both = both.withColumn("edited_signatures", signatures(F.col("edited")))
+    both = own.join(nexts, own["doc_id"] == nexts["id"]).select("doc_id", "own.*", "replaced", "added", "next_found")
+    kept = F.substring("text", F.lit(1), (F.col("n_chars") - F.col("replaced")).cast("int"))
+    both = both.withColumn("edited", F.concat(kept, F.col("added")))
+    both = both.withColumn("edited_found", signatures(F.col("edited")))
     return both.select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        written(F.col("signatures")).alias("fingerprint"),
-        written(F.col("edited_signatures")).alias("edited_fingerprint"),
-        likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
-        likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
+        written(F.col("found")).alias("fingerprint"),
+        written(F.col("edited_found")).alias("edited_fingerprint"),
+        likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
+        likeness(F.col("found"), F.col("next_found")).alias("near_next"),
     )
 
 
