@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.session import ensure_work_root
+from spendlens.session import ensure_work_root, run_folder
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -25,6 +25,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder, for joins.
+
+    Unlike ``saved``, it forgets how the rows were partitioned, so adaptive execution can
+    split a join's hot keys, and its size is known, so a small table can be broadcast.
+    """
+    path = run_folder(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node.
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.shared import read_table, saved
+from spendlens.llm.shared import read_table, saved, stored
 
 #: A sentence with the white space after it: up to a line's end, or to a full stop or the like before a blank.
 SENTENCE = re.compile(r"[^\n.?]*(?:[.?](?![\s])[^\n.?]*)*(?:[.?]+(?=\s)|\n|$)\s*")
@@ -90,8 +90,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     runs = docs.filter("doc_id is not null").mapInArrow(_run_batches, f"run long, doc_id {kind}, span long")
     # Counted before they are shuffled; few runs repeat, so little is left for what follows.
-    places = runs.groupBy("run").agg(F.count("*").alias("uses"), F.min("doc_id").alias("keeper")).filter("uses > 1")
-    repeated = saved(runs.join(places.select("run", "keeper"), "run"))
+    places = runs.groupBy("run").agg(F.count("*").alias("uses"), F.min("doc_id").alias("keeper"))
+    repeated = saved(runs.join(stored(places.filter("uses > 1").select("run", "keeper")), "run"))
     elsewhere = repeated.filter("doc_id <> keeper").select("doc_id", "span")
     # Within the keeper, a run stays at its first place.
     own = repeated.filter("doc_id = keeper")
