@@ -18,6 +18,7 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 #: Fillings tried for one bin before the best so far is taken.
 SEARCH_STEPS = 2000
-#: Words whose ids a task remembers; beyond that it starts afresh.
-KNOWN_WORDS = 400_000
+#: Words whose ids a Python worker remembers; beyond that it starts afresh.
+KNOWN_WORDS = 1_000_000
 
 
 def default_tokenizer() -> str:
@@ -54,6 +55,8 @@ class WordIds(dict):
         self[""] = b""
 
     def __missing__(self, word: str) -> bytes:
+        if word[-1] in ".,?" and word[-2:-1].isalpha():  # the tokenizer splits punctuation from letters
+            return self[word[:-1]] + self[word[-1]]
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
@@ -66,11 +69,17 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """One table for all tasks that a Python worker runs."""
+    return WordIds(path)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Pieces of at most ``capacity`` tokens, each numbered among the task's pieces of its length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer), np.array([end_id], "<u4").tobytes()
+        words, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
         seen, task = [0] * (capacity + 1), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
