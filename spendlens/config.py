@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass, field
+from zoneinfo import ZoneInfo
 
 # Lead and appointment events tagged by the web tag manager, in report column order.
 GTM_EVENTS: tuple[str, ...] = (
@@ -174,18 +175,18 @@ LOCATION_TITLE_FALLBACK = "Unknown"
 
 @dataclass(frozen=True)
 class RunDates:
-    """Dates that fix one reporting run.
+    """Dates that fix one reporting run; by default, a run of the present moment.
 
-    ``today`` is the report date (New York calendar in production), ``since``
-    the first ad day materialised by the Meta spend table, ``as_of`` the KPI
+    ``today`` is the report date (New York calendar), ``load_time`` the load's UTC
+    time, ``since`` the first ad day materialised by the Meta spend table, ``as_of`` the KPI
     day (the day before the run), ``months_back`` the trailing months of the
     client mapping and trailing-window reports.
     """
 
-    today: _dt.date = _dt.date(2025, 3, 1)
-    since: _dt.date = _dt.date(2024, 11, 1)
+    today: _dt.date = field(default_factory=lambda: _dt.datetime.now(ZoneInfo("America/New_York")).date())
+    since: _dt.date = _dt.date(1970, 1, 1)
     months_back: int = 3
-    load_time: _dt.datetime = _dt.datetime(2025, 3, 1, 4, 0, 0)
+    load_time: _dt.datetime = field(default_factory=lambda: _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
     board_id: str = "7000000001"
 
     @property
@@ -208,13 +209,3 @@ class RunDates:
                 yy -= 1
             out.append(f"{yy:04d}-{mm:02d}")
         return out
-
-
-@dataclass(frozen=True)
-class BoardSyncConfig:
-    include_groups: tuple[str, ...] = INCLUDE_GROUPS
-    exclude_groups: tuple[str, ...] = EXCLUDE_GROUPS
-    cells: tuple[tuple[str, str], ...] = KPI_CELLS
-    board_id: str = "7000000001"
-    rollout_size: int = 10
-    extra: dict = field(default_factory=dict)

@@ -43,12 +43,8 @@ def key_clean(name: Column | str) -> Column:
 
 
 def key_numeric(key: Column | str) -> Column:
-    """``CG`` plus the key's digits as an integer: ``CG026`` becomes ``CG26``.
-
-    Digits that overflow a 64-bit integer give NULL.
-    """
-    digits = F.substring(_col(key), 3, 1 << 20)
-    return F.concat(F.lit("CG"), digits.try_cast("long").cast("string"))
+    """``CG`` plus the key's digits without leading zeros: ``CG026`` becomes ``CG26``."""
+    return F.concat(F.lit("CG"), F.regexp_extract(_col(key), r"^CG0*(\d+)$", 1))
 
 
 def _empty_as_null(text: Column) -> Column:
@@ -63,7 +59,7 @@ def _empty_as_null(text: Column) -> Column:
 
 def key_token(name: Column | str) -> Column:
     """Text before the first hyphen or white space; NULL when that is empty."""
-    return _empty_as_null(F.regexp_extract(_col(name), r"^([^-\s]*)", 1))
+    return _empty_as_null(F.regexp_extract(_col(name), r"(?U)^([^-\s]*)", 1))
 
 
 def property_id(dataset_name: Column | str) -> Column:
@@ -74,7 +70,7 @@ def property_id(dataset_name: Column | str) -> Column:
 def strip_prefix(c: Column | str, prefix: str) -> Column:
     """Remove one leading ``prefix`` when present."""
     c = _col(c)
-    return F.when(c.startswith(prefix), F.substring(c, len(prefix) + 1, 1 << 20)).otherwise(c)
+    return F.when(c.startswith(prefix), F.substr(c, F.lit(len(prefix) + 1))).otherwise(c)
 
 
 def resource_id(name: Column | str) -> Column:
@@ -173,6 +169,6 @@ def analytics_client_id(raw: Column | str) -> Column:
     c = _col(raw)
     return (
         F.when(c.isNull() | (c == ""), F.lit(config.DUMMY_CLIENT_ID))
-        .when(c.startswith(config.CLIENT_ID_PREFIX), F.substring(c, len(config.CLIENT_ID_PREFIX) + 1, 1 << 20))
+        .when(c.startswith(config.CLIENT_ID_PREFIX), F.substr(c, F.lit(len(config.CLIENT_ID_PREFIX) + 1)))
         .otherwise(c)
     )

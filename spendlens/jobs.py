@@ -34,17 +34,14 @@ from spendlens.session import apply_settings, run_folder, table_folder
 from spendlens.sources import sinks, views
 from spendlens.sources.tables import LOCATION_DAILY_COLUMNS, SCHEMAS, read_table
 
-RUN = RunDates()
-
-
 class Inputs:
     """The raw tables under one root, plus the derived dimensions most jobs share."""
 
-    def __init__(self, spark: SparkSession, root: str, run: RunDates = RUN):
+    def __init__(self, spark: SparkSession, root: str, run: RunDates | None = None):
         apply_settings(spark)
         self.spark = spark
         self.root = root
-        self.run = run
+        self.run = run or RunDates()
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -68,7 +65,15 @@ class Inputs:
         return attribution.spend_leads(self.events(), self.meta_daily(), self.current(), multiply_shared)
 
     def kpis(self, as_of: _dt.date | None = None) -> DataFrame:
-        return kpis.client_kpis(self.spend_leads(), as_of or self.run.as_of)
+        """KPIs from the days of their windows only, so both scans skip older data."""
+        as_of = as_of or self.run.as_of
+        days = F.lit(min(first for first, _ in kpis.kpi_windows(as_of).values())), F.lit(as_of)
+        written = (F.date_format(day, "yyyyMMdd") for day in days)
+        events = attribution.parsed_events(self.table("web_events").filter(F.col("event_date").between(*written)))
+        insights = self.table("ad_insights").filter(F.col("date_start").between(*days))
+        spend = meta_ads.meta_ads_daily(insights, self.mapping(), self.run.today, self.run.since)
+        report = attribution.spend_leads(events, spend, self.current(), multiply_shared=True)
+        return kpis.client_kpis(report, as_of)
 
     def google_daily(self) -> DataFrame:
         return google_ads.google_daily_spend(self.table("google_ad_stats"), self.mapping())
@@ -84,25 +89,25 @@ def item_history(spark: SparkSession, root: str) -> DataFrame:
     return clients.item_history(Inputs(spark, root).table("board_snapshots"))
 
 
-def budget_rollup(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
-    return clients.budget_rollup(Inputs(spark, root, run).table("board_snapshots"), run.today, run.months_back)
+def budget_rollup(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
+    return clients.budget_rollup(Inputs(spark, root, run).table("board_snapshots"), (run or RunDates()).today, (run or RunDates()).months_back)
 
 
-def client_mapping(spark: SparkSession, root: str, run: RunDates = RUN, target: str | None = None) -> DataFrame:
+def client_mapping(spark: SparkSession, root: str, run: RunDates | None = None, target: str | None = None) -> DataFrame:
     """Build the client dimension and replace the mapping table with it."""
     df = Inputs(spark, root, run).mapping()
     return sinks.materialize(df, target or table_folder(spark, "client_mapping"), (), ("report_month", "id"))
 
 
-def current_client_attributes(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def current_client_attributes(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     return clients.current_client_attributes(Inputs(spark, root, run).mapping())
 
 
-def stale_board_items(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
-    return clients.stale_board_items(Inputs(spark, root, run).table("board_snapshots"), run.today)
+def stale_board_items(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
+    return clients.stale_board_items(Inputs(spark, root, run).table("board_snapshots"), (run or RunDates()).today)
 
 
-def unmapped_sources(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def unmapped_sources(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
     return coverage.unmapped_sources(i.table("web_events"), i.table("ad_insights"), i.table("location_daily"), i.mapping())
 
@@ -110,7 +115,7 @@ def unmapped_sources(spark: SparkSession, root: str, run: RunDates = RUN) -> Dat
 # ---------------------------------------------------------------- Meta spend
 
 
-def meta_ads_daily(spark: SparkSession, root: str, run: RunDates = RUN, target: str | None = None) -> DataFrame:
+def meta_ads_daily(spark: SparkSession, root: str, run: RunDates | None = None, target: str | None = None) -> DataFrame:
     """Build the daily Meta spend table and replace it, partitioned by month."""
     df = Inputs(spark, root, run).meta_daily()
     return sinks.materialize(
@@ -118,17 +123,17 @@ def meta_ads_daily(spark: SparkSession, root: str, run: RunDates = RUN, target:
     )
 
 
-def meta_ads_daily_latest(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def meta_ads_daily_latest(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
-    return meta_ads.meta_ads_daily_latest(i.table("ad_insights"), i.mapping(), run.today, run.since)
+    return meta_ads.meta_ads_daily_latest(i.table("ad_insights"), i.mapping(), (run or RunDates()).today, (run or RunDates()).since)
 
 
-def campaign_spend(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def campaign_spend(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     return meta_ads.campaign_spend(Inputs(spark, root, run).meta_daily())
 
 
-def ads_overview(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
-    return meta_ads.ads_overview(Inputs(spark, root, run).table("ad_insights"), run.today, run.months_back)
+def ads_overview(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
+    return meta_ads.ads_overview(Inputs(spark, root, run).table("ad_insights"), (run or RunDates()).today, (run or RunDates()).months_back)
 
 
 def insight_restatements(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +145,7 @@ def client_key_variants(spark: SparkSession, root: str) -> DataFrame:
     return meta_ads.client_key_variants(i.table("ad_insights"), i.table("google_ad_stats"))
 
 
-def ad_account_mismatches(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def ad_account_mismatches(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
     return meta_ads.ad_account_mismatches(i.meta_daily(), i.mapping_month())
 
@@ -148,16 +153,16 @@ def ad_account_mismatches(spark: SparkSession, root: str, run: RunDates = RUN) -
 # ---------------------------------------------------------------- Google spend
 
 
-def google_daily_spend(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def google_daily_spend(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     return Inputs(spark, root, run).google_daily()
 
 
-def google_spend_by_ad_group(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def google_spend_by_ad_group(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
     return google_ads.google_spend_by_ad_group(i.table("google_ad_stats"), i.mapping())
 
 
-def google_spend_leads(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def google_spend_leads(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
     return google_ads.google_spend_leads(i.events(), i.table("google_ad_stats"), i.mapping(), i.current())
 
@@ -165,33 +170,33 @@ def google_spend_leads(spark: SparkSession, root: str, run: RunDates = RUN) -> D
 # ---------------------------------------------------------------- budgets
 
 
-def budget_tracker(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def budget_tracker(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
-    rollup = clients.budget_rollup(i.table("board_snapshots"), run.today, run.months_back)
-    return budgets.budget_tracker(i.table("ad_insights"), i.google_daily(), rollup, run.today, run.months_back)
+    rollup = clients.budget_rollup(i.table("board_snapshots"), (run or RunDates()).today, (run or RunDates()).months_back)
+    return budgets.budget_tracker(i.table("ad_insights"), i.google_daily(), rollup, (run or RunDates()).today, (run or RunDates()).months_back)
 
 
-def budget_tracker_full(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def budget_tracker_full(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
     return budgets.budget_tracker_full(i.meta_daily(), i.google_daily(), i.mapping())
 
 
-def budget_pacing_monthly(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def budget_pacing_monthly(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     return budgets.budget_pacing_monthly(budget_tracker_full(spark, root, run))
 
 
 # ---------------------------------------------------------------- attribution
 
 
-def meta_spend_leads(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def meta_spend_leads(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     return Inputs(spark, root, run).spend_leads(multiply_shared=True)
 
 
-def meta_spend_leads_latest_mapping(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def meta_spend_leads_latest_mapping(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     return Inputs(spark, root, run).spend_leads(multiply_shared=False)
 
 
-def attribution_match_rates(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def attribution_match_rates(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
     return attribution.attribution_match_rates(i.events(), i.meta_daily(), i.current())
 
@@ -200,7 +205,7 @@ def _leads_and_spend(i: Inputs, mapping_rows: DataFrame) -> DataFrame:
     return attribution.leads_and_spend(i.events(), mapping_rows, meta_ads.campaign_spend(i.meta_daily()))
 
 
-def leads_and_spend(spark: SparkSession, root: str, run: RunDates = RUN, target: str | None = None) -> DataFrame:
+def leads_and_spend(spark: SparkSession, root: str, run: RunDates | None = None, target: str | None = None) -> DataFrame:
     """Leads beside campaign spend, written as a table partitioned by event month."""
     i = Inputs(spark, root, run)
     df = _leads_and_spend(i, i.mapping())
@@ -214,26 +219,26 @@ def leads_and_spend(spark: SparkSession, root: str, run: RunDates = RUN, target:
     return written.select(*cols)
 
 
-def leads_and_spend_latest_mapping(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def leads_and_spend_latest_mapping(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
     dim = i.mapping_month().select("ga4_property_id", "cg_id", "client_name").distinct()
     return _leads_and_spend(i, dim)
 
 
-def appointment_outcomes(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def appointment_outcomes(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
     return attribution.appointment_outcomes(i.events(), i.mapping_month())
 
 
-def monthly_client_leads_spend(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def monthly_client_leads_spend(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     return attribution.monthly_client_leads_spend(Inputs(spark, root, run).spend_leads())
 
 
-def campaign_cost_per_lead(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def campaign_cost_per_lead(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     return attribution.campaign_cost_per_lead(Inputs(spark, root, run).spend_leads())
 
 
-def client_coverage(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def client_coverage(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
     return attribution.client_coverage(i.spend_leads(), clients.current_client_attributes(i.mapping()))
 
@@ -259,18 +264,18 @@ def late_shards(spark: SparkSession, root: str) -> DataFrame:
     return events.late_shards(Inputs(spark, root).table("web_events"))
 
 
-def event_report_rollup(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
-    return events.event_report_rollup(Inputs(spark, root, run).table("event_reports"), run.today, run.months_back)
+def event_report_rollup(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
+    return events.event_report_rollup(Inputs(spark, root, run).table("event_reports"), (run or RunDates()).today, (run or RunDates()).months_back)
 
 
-def client_daily_summary(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def client_daily_summary(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
-    rollup = events.event_report_rollup(i.table("event_reports"), run.today, run.months_back)
-    overview = meta_ads.ads_overview(i.table("ad_insights"), run.today, run.months_back)
+    rollup = events.event_report_rollup(i.table("event_reports"), (run or RunDates()).today, (run or RunDates()).months_back)
+    overview = meta_ads.ads_overview(i.table("ad_insights"), (run or RunDates()).today, (run or RunDates()).months_back)
     return events.client_daily_summary(rollup, overview)
 
 
-def client_daily_events(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def client_daily_events(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
     return events.client_daily_events(i.events(), i.table("ad_insights"), i.mapping())
 
@@ -278,12 +283,12 @@ def client_daily_events(spark: SparkSession, root: str, run: RunDates = RUN) ->
 # ---------------------------------------------------------------- event loads
 
 
-def rollup_daily(spark: SparkSession, root: str, run: RunDates = RUN, target: str | None = None) -> DataFrame:
+def rollup_daily(spark: SparkSession, root: str, run: RunDates | None = None, target: str | None = None) -> DataFrame:
     """Daily load into an event table (a fresh one unless ``target`` is given)."""
     folder = run_folder(spark, "rollup_daily")
     target = target or f"{folder}/events"
     web = Inputs(spark, root, run).table("web_events")
-    return rollups.rollup_daily(spark, web, target, f"{folder}/audit", run.today)
+    return rollups.rollup_daily(spark, web, target, f"{folder}/audit", (run or RunDates()).today)
 
 
 def _days(first: _dt.date, last: _dt.date) -> list[_dt.date]:
@@ -293,11 +298,11 @@ def _days(first: _dt.date, last: _dt.date) -> list[_dt.date]:
 def rollup_backfill(
     spark: SparkSession,
     root: str,
-    first: _dt.date = _dt.date(2025, 1, 25),
-    last: _dt.date = _dt.date(2025, 2, 28),
-    preloaded: tuple[_dt.date, _dt.date] | None = (_dt.date(2025, 2, 1), _dt.date(2025, 2, 3)),
+    first: _dt.date,
+    last: _dt.date,
+    preloaded: tuple[_dt.date, _dt.date] | None = None,
 ) -> DataFrame:
-    """Backfill ``first..last`` into an event table that already holds the ``preloaded`` days."""
+    """Backfill ``first..last`` into a fresh event table, after loading any ``preloaded`` days."""
     folder = run_folder(spark, "rollup_backfill")
     web = Inputs(spark, root).table("web_events")
     if preloaded:
@@ -308,8 +313,8 @@ def rollup_backfill(
 def rollup_property_guard(
     spark: SparkSession,
     root: str,
-    first_run: _dt.datetime = _dt.datetime(2025, 1, 15),
-    second_run: _dt.date = _dt.date(2025, 3, 1),
+    first_run: _dt.datetime,
+    second_run: _dt.date,
 ) -> DataFrame:
     """Two guarded loads: one at ``first_run`` seeing only landed rows, then one seeing all."""
     folder = run_folder(spark, "rollup_property_guard")
@@ -341,16 +346,16 @@ def crm_event_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- KPIs and board sync
 
 
-def client_kpis(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def client_kpis(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     return Inputs(spark, root, run).kpis()
 
 
 def rolling_client_kpis(
     spark: SparkSession,
     root: str,
-    run: RunDates = RUN,
-    first: _dt.date = _dt.date(2024, 12, 1),
-    last: _dt.date = _dt.date(2025, 2, 28),
+    first: _dt.date,
+    last: _dt.date,
+    run: RunDates | None = None,
 ) -> DataFrame:
     return kpis.rolling_client_kpis(Inputs(spark, root, run).spend_leads(), first, last)
 
@@ -368,18 +373,18 @@ def first_board_items(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def board_cell_updates(
-    spark: SparkSession, root: str, run: RunDates = RUN, outbox: str | None = None
+    spark: SparkSession, root: str, run: RunDates | None = None, outbox: str | None = None
 ) -> DataFrame:
     """Compute the nine KPI cells of every eligible item and write the outbound table."""
     i = Inputs(spark, root, run)
     items = board_sync.eligible_board_items(board_sync.board_items(i.table("board_pages")))
-    df = board_sync.board_cell_updates(items, i.kpis(), run.board_id)
+    df = board_sync.board_cell_updates(items, i.kpis(), (run or RunDates()).board_id)
     path = outbox or f"{run_folder(spark, 'board_cell_updates')}/outbox"
     sinks.write_outbox(df, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def sync_summary(spark: SparkSession, root: str, run: RunDates = RUN, summary: str | None = None) -> DataFrame:
+def sync_summary(spark: SparkSession, root: str, run: RunDates | None = None, summary: str | None = None) -> DataFrame:
     """Per-item outcome of a sync; the run counters go to a summary table."""
     i = Inputs(spark, root, run)
     items = board_sync.board_items(i.table("board_pages"))
@@ -389,14 +394,14 @@ def sync_summary(spark: SparkSession, root: str, run: RunDates = RUN, summary: s
     return per_item
 
 
-def board_kpi_sync(spark: SparkSession, root: str, run: RunDates = RUN, folder: str | None = None) -> DataFrame:
+def board_kpi_sync(spark: SparkSession, root: str, run: RunDates | None = None, folder: str | None = None) -> DataFrame:
     """The whole KPI sync run: items, KPIs for all clients, cell updates and a run summary."""
     started = time.monotonic()
     folder = folder or run_folder(spark, "board_kpi_sync")
     i = Inputs(spark, root, run)
     items = board_sync.board_items(i.table("board_pages"))
     eligible = board_sync.eligible_board_items(items)
-    cells = board_sync.board_cell_updates(eligible, i.kpis(run.as_of), run.board_id)
+    cells = board_sync.board_cell_updates(eligible, i.kpis((run or RunDates()).as_of), (run or RunDates()).board_id)
     sinks.write_outbox(cells, f"{folder}/cell_updates")
     written = spark.read.schema(cells.schema).parquet(f"{folder}/cell_updates")
     item_counts = items.agg(
@@ -410,7 +415,7 @@ def board_kpi_sync(spark: SparkSession, root: str, run: RunDates = RUN, folder:
     summary = (
         item_counts.join(cell_counts, "_run")
         .drop("_run")
-        .withColumn("run_date", F.lit(run.today))
+        .withColumn("run_date", F.lit((run or RunDates()).today))
         .withColumn("duration_sec", F.lit(round(time.monotonic() - started, 3)))
     )
     sinks.write_outbox(summary, f"{folder}/run_summary")
@@ -437,9 +442,9 @@ def metric_points(spark: SparkSession, root: str) -> DataFrame:
     return listings.metric_points(Inputs(spark, root).table("listing_responses"))
 
 
-def location_metrics(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def location_metrics(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
-    return listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), run.load_time)
+    return listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), (run or RunDates()).load_time)
 
 
 def _working_target(spark: SparkSession, i: Inputs, job: str) -> str:
@@ -458,40 +463,45 @@ def _upsert(spark: SparkSession, target: str, updates: DataFrame) -> None:
     sinks.upsert_partitions(spark, target, rows, ["location_id", "date"], "date", LOCATION_DAILY_COLUMNS)
 
 
-def location_daily_upsert(spark: SparkSession, root: str, run: RunDates = RUN, target: str | None = None) -> DataFrame:
+def location_daily_upsert(spark: SparkSession, root: str, run: RunDates | None = None, target: str | None = None) -> DataFrame:
     """Merge freshly computed listing rows into the loaded table; return the whole table."""
     i = Inputs(spark, root, run)
     target = target or _working_target(spark, i, "location_daily_upsert")
-    updates = listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), run.load_time)
+    updates = listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), (run or RunDates()).load_time)
     _upsert(spark, target, updates)
     return _read_location_daily(spark, target)
 
 
-def location_upsert_changes(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def location_upsert_changes(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
-    updates = listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), run.load_time)
+    updates = listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), (run or RunDates()).load_time)
     return listings.location_upsert_changes(i.table("location_daily"), updates)
 
 
-def location_load_report(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def location_load_report(
+    spark: SparkSession, root: str, run: RunDates | None = None, status: str | None = None
+) -> DataFrame:
+    """Per-location outcome of a load; the outcome of the whole run goes to a ``status`` table."""
     i = Inputs(spark, root, run)
     locs = i.eligible_locations()
     responses = i.table("listing_responses")
-    rows = listings.location_metrics(locs, responses, run.load_time)
-    return listings.location_load_report(locs, responses, rows)
+    rows = listings.location_metrics(locs, responses, i.run.load_time)
+    report = listings.location_load_report(locs, responses, rows)
+    sinks.write_outbox(listings.load_run_status(report), status or f"{run_folder(spark, 'location_load_report')}/run_status")
+    return report
 
 
-def listing_daily_load(spark: SparkSession, root: str, run: RunDates = RUN, target: str | None = None) -> DataFrame:
+def listing_daily_load(spark: SparkSession, root: str, run: RunDates | None = None, target: str | None = None) -> DataFrame:
     """Reload days T-8..T-2 for every verified location and upsert them; report per location."""
     i = Inputs(spark, root, run)
     folder = run_folder(spark, "listing_daily_load")
     target = target or _working_target(spark, i, "listing_daily_load")
-    run_day = run.load_time.date()
+    run_day = (run or RunDates()).load_time.date()
     window = (run_day - _dt.timedelta(days=8), run_day - _dt.timedelta(days=2))
-    responses = listings.visible_responses(i.table("listing_responses"), run.load_time)
+    responses = listings.visible_responses(i.table("listing_responses"), (run or RunDates()).load_time)
     locs = i.eligible_locations()
     updates = sinks.materialize(
-        listings.location_metrics(locs, responses, run.load_time, window), f"{folder}/updates"
+        listings.location_metrics(locs, responses, (run or RunDates()).load_time, window), f"{folder}/updates"
     )
     _upsert(spark, target, updates)
     report = listings.location_load_report(locs, responses, updates)
@@ -503,9 +513,9 @@ def listing_daily_load(spark: SparkSession, root: str, run: RunDates = RUN, targ
 def location_metrics_backfill(
     spark: SparkSession,
     root: str,
-    start: _dt.date = _dt.date(2024, 12, 10),
-    end: _dt.date = _dt.date(2024, 12, 31),
-    run: RunDates = RUN,
+    start: _dt.date,
+    end: _dt.date,
+    run: RunDates | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Recompute listing rows for ``start..end`` (inclusive) and upsert them."""
@@ -515,19 +525,19 @@ def location_metrics_backfill(
     folder = run_folder(spark, "location_metrics_backfill")
     target = target or _working_target(spark, i, "location_metrics_backfill")
     updates = sinks.materialize(
-        listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), run.load_time, (start, end)),
+        listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), (run or RunDates()).load_time, (start, end)),
         f"{folder}/updates",
     )
     _upsert(spark, target, updates)
     return updates
 
 
-def location_metrics_by_client(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def location_metrics_by_client(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
     return listings.location_metrics_by_client(i.table("location_daily"), i.mapping())
 
 
-def listing_metrics_monthly(spark: SparkSession, root: str, run: RunDates = RUN) -> DataFrame:
+def listing_metrics_monthly(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
     return listings.listing_metrics_monthly(i.table("location_daily"), i.mapping_month())
 

@@ -98,12 +98,12 @@ def metric_points(responses: DataFrame) -> DataFrame:
 
 
 def _usable(points: Column) -> Column:
-    """A response is usable when every value on a real day is NULL or integer text."""
+    """A response is usable when every value on a real day is NULL or the text of a 64-bit integer."""
     return ~F.exists(
         points,
         lambda p: C.date_from_parts(p["y"], p["m"], p["d"]).isNotNull()
         & p["value"].isNotNull()
-        & ~p["value"].rlike(_INTEGER_TEXT),
+        & ~(p["value"].rlike(_INTEGER_TEXT) & F.trim(p["value"]).try_cast("long").isNotNull()),
     )
 
 

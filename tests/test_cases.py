@@ -9,8 +9,10 @@ import datetime as dt
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from spendlens.functions import columns as C
 from spendlens.operators.relational import carry_forward
 from spendlens.plans import attribution, board_sync, clients, crm, kpis, listings, meta_ads
 from spendlens.sources.tables import SCHEMAS
@@ -373,3 +375,20 @@ def test_materialised_spend_partition_column(spark, tmp_path):
         "report_month=2024-12-01", "report_month=2025-01-01"
     ]
     assert written.filter(F.col("report_month") == F.lit(dt.date(2025, 1, 1))).count() == 1
+
+
+def test_long_keys_values_and_texts_stay_whole(spark):
+    digits, long_text = "9" * 20, "x" * 2_000_000
+    row = spark.range(1).select(
+        C.key_numeric(F.lit(f"CG00{digits}")).alias("key"),
+        C.key_token(F.lit("CG014\u00a0- Shop")).alias("token"),
+        F.length(C.strip_prefix(F.lit("act_" + long_text), "act_")).alias("account"),
+        F.length(C.analytics_client_id(F.lit("GA1.1." + long_text))).alias("client"),
+    ).first()
+    assert tuple(row) == (f"CG{digits}", "CG014", 2_000_000, 2_000_000)
+
+
+@pytest.mark.parametrize("statuses, expected", [(["success", "no_data"], "success"), (["no_data"], "partial_success")])
+def test_run_status(spark, statuses, expected):
+    report = spark.createDataFrame([(str(i), 0, s) for i, s in enumerate(statuses)], "location_id string, rows_written long, status string")
+    assert listings.load_run_status(report).first()["status"] == expected

@@ -27,7 +27,7 @@ def test_client_key_readings(spark):
         (None, "CG026", "CG26", "cg026"),
         (None, "CG0007", "CG7", "CG0007"),
         (None, None, None, "Survey"),
-        ("CG99999999999999999999", "CG99999999999999999999", None, "CG99999999999999999999"),
+        ("CG99999999999999999999", "CG99999999999999999999", "CG99999999999999999999", "CG99999999999999999999"),
         (None, None, None, None),
     ]
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from dates import RUN
 from spendlens import jobs
 from spendlens.plans import listings, rollups
 from spendlens.sources import sinks
@@ -114,7 +115,7 @@ def test_backfill_rejects_an_inverted_range(spark, small_root):
 def test_daily_listing_load_upserts_the_window(spark, small_root, tmp_path):
     target = str(tmp_path / "location_daily")
     read_table(spark, small_root, "location_daily").write.partitionBy("date").parquet(target)
-    updates = jobs.listing_daily_load(spark, small_root, target=target)
+    updates = jobs.listing_daily_load(spark, small_root, RUN, target)
     days = {r.date for r in updates.select("date").distinct().collect()}
     assert days <= {dt.date(2025, 2, 21) + dt.timedelta(days=k) for k in range(7)}
     after = spark.read.schema(SCHEMAS["location_daily"]).parquet(target)
