@@ -99,16 +99,19 @@ def bucket_key(table: int, slots: np.ndarray) -> np.ndarray:
     return key
 
 
-def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
-    return np.array(column.to_pylist() if isinstance(column, pa.Array) else column.to_list(), np.float64)
+def _matrix(packed: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), np.float64).reshape(len(packed), -1)
 
 
 def _filed(hashes: Hashes, asking: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                vectors = _matrix(part["vector"])
+            # A query is written once for each bucket it visits, so few go into one batch.
+            step = 32 if asking else 1000
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                vectors = np.array(part["vector"].to_pylist(), np.float64)
+                packed = pa.array([v.tobytes() for v in vectors], pa.binary())
                 # A query's length doesn't change who is nearest.
                 lifted = lift(unit(vectors) * hashes.longest if asking else vectors, hashes.longest)
                 places, keys, rows = hashes.places(lifted), [], []
@@ -121,7 +124,7 @@ def _filed(hashes: Hashes, asking: bool):
                         keys.append(bucket_key(table, np.floor(places[:, table]).astype(np.int64)))
                         rows.append(np.arange(len(vectors)))
                 keys, rows = np.concatenate(keys), pa.array(np.concatenate(rows))
-                yield pa.record_batch([pa.array(keys), part["vec_id"].take(rows), part["vector"].take(rows)], ["bucket", "vec_id", "vector"])
+                yield pa.record_batch([pa.array(keys), part["vec_id"].take(rows), packed.take(rows)], ["bucket", "vec_id", "vector"])
 
     return run
 
@@ -173,7 +176,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
         return vectors.sparkSession.createDataFrame([], schema)
     sample = everything.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").collect()
     hashes = Hashes.fit(np.array([r["vector"] for r in sample]), total, longest, k)
-    kind = "bucket long, vec_id long, vector array<double>"
+    kind = "bucket long, vec_id long, vector binary"
     filed = everything.mapInArrow(_filed(hashes, False), kind)
     asked = saved(asked.mapInArrow(_filed(hashes, True), kind))
 
