@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.shared import read_table, saved
+from spendlens.llm.shared import read_table, saved, stored
 
 LEVELS = ("domain", "lang", "source")
 #: Documents with table rows train layout; all others are prose.
@@ -115,6 +115,8 @@ def mix(
     cut = cut.groupBy(*LEVELS).agg(F.min("order.place").alias("cut"))
     final = plan.select(*LEVELS, "epochs").join(last.select(*LEVELS, "part"), list(LEVELS), "left").join(cut, list(LEVELS), "left")
     final = final.select(F.struct(*LEVELS).alias("mix_leaf"), F.struct("epochs", "part", "cut").alias("mix_plan"))
+    # One row per source.  As a table its size is known, so texts need no shuffle while it is small.
+    final = stored(final)
 
     # The row stays in a struct of its own, so its columns can't clash with those added here.
     every = docs.select(F.struct("*").alias("doc"), leaf.alias("mix_leaf"), tokens.alias("mix_tokens")).join(final, "mix_leaf", "left")
