@@ -13,7 +13,9 @@ import binascii
 import hashlib
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +28,11 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-#: Base64 that may be wrapped over lines, and hexadecimal in either case.
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: Base64 that may be wrapped over lines, and hexadecimal in either case.  Other text may follow on the next line.
+ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n(?!-----)[A-Za-z0-9+/_-]+)*={0,2}")
+LINE = re.compile(r"[^\r\n]+")
+#: Characters of a key's first line, at least, and those that show what it is.
+LEAST_LINE, HEAD = 40, 48
 HEX_TEXT = re.compile(r"(?:[0-9a-f]{2}|[0-9A-F]{2}){24,}")
 
 #: Kinds in the order in which spans with equal starts are listed.
@@ -105,6 +110,67 @@ def is_ssh_key(data: bytes) -> bool:
     return at == len(data) and len(fields) >= 2 and fields[0].startswith(SSH_NAMES)
 
 
+def ssh_sizes(data: bytes) -> list[int]:
+    """Sizes at which an SSH key that starts ``data`` may end: after each field of a public one, or the last of a private one."""
+    private = data.startswith(SSH_PRIVATE)
+    at, fields, ends, wanted = len(SSH_PRIVATE) if private else 0, [], [], None
+    while at + 4 <= len(data) and len(fields) != wanted:
+        size = int.from_bytes(data[at : at + 4])
+        if private and len(fields) == 3 and wanted is None:  # the number of public keys, before them and the private part
+            wanted, at = 3 + size + 1, at + 4
+            continue
+        at += 4 + size
+        if at > len(data):
+            break
+        fields.append(data[at - size : at])
+        ends.append(at)
+    if not private:
+        return ends
+    # Some ciphers add a tag of 16 bytes.
+    return [ends[-1] + 16 * fields[0].endswith((b"gcm@openssh.com", b"poly1305@openssh.com"))] if len(fields) == wanted else [len(data)]
+
+
+def encoded_keys(run: str) -> Iterator[Span]:
+    """Keys in lines of encoded text.  Each starts and ends with a line; the longest run of lines that parses wins."""
+    lines = [m.span() for m in LINE.finditer(run)]
+    text = "".join(run[start:end] for start, end in lines).rstrip("=")
+    ends = [min(end, len(text)) for end in accumulate(end - start for start, end in lines)]
+    starts = [0, *ends[:-1]]
+    heads = [decoded(text[at : at + min(HEAD, (len(text) - at) // 4 * 4)]) or b"" if end - at >= LEAST_LINE else b"" for at, end in zip(starts, ends, strict=True)]
+    ssh = [i for i, head in enumerate(heads) if head.startswith(SSH_PRIVATE) or head[4:].startswith(SSH_NAMES)]
+    line = 0
+    while line < len(lines):
+        head, first, found = heads[line], starts[line], None
+        hexadecimal = HEX_TEXT.fullmatch(text, first, first + HEAD)
+
+        def size(end: int) -> int:
+            return (end - first) // 2 if hexadecimal else (end - first) * 3 // 4
+
+        if head[:1] == bytes([_SEQUENCE]):
+            width = head[1] & 127 if head[1] > 127 else 0
+            whole = 2 + width + (int.from_bytes(head[2 : 2 + width]) if width else head[1])
+            last = bisect_left(ends, whole, line, key=size)
+            if last < len(lines) and size(ends[last]) == whole and is_der_key(decoded(text[first : ends[last]]) or b""):
+                found = last, "der_key"
+        elif line in ssh[(place := bisect_left(ssh, line)) : place + 1]:
+            # Another key's first line ends this one.
+            stop = ssh[place + 1] if place + 1 < len(ssh) else len(lines)
+            end = min(ends[stop - 1], HEX_TEXT.match(text, first).end()) if hexadecimal else ends[stop - 1] - ((ends[stop - 1] - first) % 4 == 1)
+            data = decoded(text[first:end]) or b""
+            sizes = ssh_sizes(data)
+            if data.startswith(SSH_PRIVATE):
+                fits = [min(bisect_left(ends, sizes[0], line, stop, key=size), stop - 1)]
+            else:
+                fits = [bisect_left(ends, n, line, stop, key=size) for n in reversed(sizes)]
+                fits = [i for i in fits if i < stop and size(ends[i]) in sizes]
+            found = next(((i, "ssh_key") for i in fits if is_ssh_key(data[: size(ends[i])])), None)
+        if found:
+            last, kind = found
+            yield lines[line][0], lines[last][1], kind
+            line = last
+        line += 1
+
+
 def is_token_header(text: str) -> bool:
     """True for base64 of a JSON object that names its signing algorithm."""
     try:
@@ -123,11 +189,7 @@ def pattern_spans(text: str) -> list[Span]:
 def confirmed_spans(text: str) -> list[Span]:
     found = [(*m.span(), "jwt") for m in SIGNED_TOKEN.finditer(text) if is_token_header(m[1])] if "eyJ" in text else []
     for match in ENCODED.finditer(text):
-        data = decoded(match[0]) or b""
-        if is_der_key(data):
-            found.append((*match.span(), "der_key"))
-        elif is_ssh_key(data):
-            found.append((*match.span(), "ssh_key"))
+        found += [(match.start() + start, match.start() + end, kind) for start, end, kind in encoded_keys(match[0])]
     return found
 
 

@@ -48,6 +48,31 @@ def test_only_structures_that_parse_are_confirmed():
     assert confirmed_spans(f"{noise} eyJhbGciO.e30.abc eyJub25lIjoxfQ.e30.abc") == []
 
 
+def wrapped(data: bytes, width: int = 64) -> str:
+    return "\n".join(re.findall(f".{{1,{width}}}", base64.b64encode(data).decode()))
+
+
+def test_unpadded_keys_before_more_text():
+    """Keys whose length is a multiple of 3 have no '=' that ends them."""
+    for size in (69, 70, 71, 400, 401, 402):
+        key = wrapped(der(0x30, der(0x30, der(6, b"*\x86H") + der(5, b"")) + der(3, b"\1" * size)))
+        for after in ("\n-----END PUBLIC KEY-----", "\nmore text", "\r\nmore", "\n" + "x" * 50, ""):
+            assert confirmed_spans(f"-----BEGIN PUBLIC KEY-----\n{key}{after}") == [(27, 27 + len(key), "der_key")]
+    private = b"openssh-key-v1\0" + b"".join(len(f).to_bytes(4) + f for f in (b"none", b"none", b"")) + b"\0\0\0\1"
+    private = wrapped(private + len(SSH).to_bytes(4) + SSH + (136).to_bytes(4) + b"\2" * 136, 70)
+    assert confirmed_spans(private + "\nmore text") == [(0, len(private), "ssh_key")]
+
+
+def test_keys_on_consecutive_lines():
+    key = base64.b64encode(SSH).decode()
+    assert len(SSH) % 3 == 0
+    named = f"ssh-ed25519 {key}\n" * 3
+    assert confirmed_spans(named) == [(at + 12, at + 12 + len(key), "ssh_key") for at in range(0, len(named), len(key) + 13)]
+    bare = f"{'a' * 44}\n{key}\n{key}\n{PUBLIC.hex()}\n{SSH.hex()}\nend"
+    assert [(bare[a:b], kind) for a, b, kind in confirmed_spans(bare)] == [(key, "ssh_key")] * 2 + [(PUBLIC.hex(), "der_key"), (SSH.hex(), "ssh_key")]
+    assert confirmed_spans(f"{key}\na b") == [(0, len(key), "ssh_key")]
+
+
 def test_rows(spark):
     rows = [(1, None), (2, "token=abcdef AKIA" + "Q" * 16), (None, "secret: " + "ab12" * 6), (2, ""), (4, "x " * 300000)]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, spans string")
