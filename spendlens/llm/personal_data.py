@@ -27,7 +27,7 @@ FIRST_NAMES = (
 _KNOWN = "|".join(name for names in FIRST_NAMES for name in names)
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
-PHONE = r"\+\d[\d ().-]{7,17}\d(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
+PHONE = r"\+(?=(?:[ ().-]*\d){7})\d[\d ().-]{7,17}\d(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\p{L}\d.-])\d(?:[ -]?\d){12,18}(?![\p{L}\d-])"
 FIRST = rf"\b(?:{_KNOWN})(?= \p{{Lu}}\p{{Ll}})"
@@ -37,8 +37,18 @@ ENTITY = "|".join((EMAIL, ADDRESS, SOCIAL, PHONE, CARD, FIRST, SURNAME))
 SIGN = rf"@|\d(?:[ ().-]{{0,2}}\d){{3}}|\b(?:{'|'.join(TITLES)}|{_KNOWN})\b"
 
 #: Characters that may replace one another; the same case and script, vowels for vowels.
-SHAPES = ("0123456789", "aeiou", "bcdfghklmnprstvz", "аеиоу", "бвгдзклмнпрст")
-_EXTRA = {"aeiou": "yàáâäåèéêëìíîïòóôöøùúûü", "bcdfghklmnprstvz": "jqwxçñß", "аеиоу": "ыэюяё", "бвгдзклмнпрст": "жйфхцчшщъь"}
+SHAPES = ("0123456789", "aeiou", "bcdfghklmnprstvz", "аеиоу", "бвгдзклмнпрст", "αειου", "βγδκλμνπρστ")
+_EXTRA = {
+    "aeiou": "yàáâäåèéêëìíîïòóôöøùúûü", "bcdfghklmnprstvz": "jqwxçñß", "аеиоу": "ыэюяё", "бвгдзклмнпрст": "жйфхцчшщъь",
+    "αειου": "ηωάέήίόύώϊϋΐΰ", "βγδκλμνπρστ": "ζθξςφχψ",
+}
+#: Letters for what no shape holds, by the first class that fits.
+SCRIPTS = {
+    r"\p{IsHan}": "安白成大方国海华江林明山天文心新星一中", r"\p{IsHiragana}": "あかさたなはまやらきしちにみりくすつ", r"\p{IsKatakana}": "アカサタナハマヤラキシチニミリクスツ",
+    r"\p{IsHangul}": "가나다라마바사아자하고노도로모보소오", r"\p{IsArabic}": "بتجدرزسعفقكلمنهوي", r"\p{IsHebrew}": "אבגדהוזחטילמנסעפקרשת",
+    r"\p{IsDevanagari}": "कगचजतदनपबमयरलवसह", r"\p{IsThai}": "กขคงจชดตทนบปพมยรลวสห", r"\p{IsCyrillic}": "бвгдзклмнпрст", r"\p{IsGreek}": "βγδκλμνπρστ",
+    r"\p{L}": "abcdefghiklmnoprstuvz", r"\p{N}": "0123456789",
+}
 
 
 def _kind(entity: Column) -> Column:
@@ -64,15 +74,20 @@ def _first_names(key: str) -> Column:
 
 def _surrogate(key: str) -> Column:
     """The surrogate of ``identity`` of a ``kind`` at an ``attempt``, character by character."""
-    identity = F.concat("identity", F.when(F.col("kind") == "surname", F.repeat(F.lit("a"), F.floor(F.col("attempt") / 4).cast("int"))).otherwise(""))
+    # Further attempts make names and e-mail addresses longer, so that they end for any letters.
+    more = F.when(F.col("kind") == "email", F.col("attempt")).when(F.col("kind") == "surname", F.floor(F.col("attempt") / 4)).otherwise(0)
+    own = F.when(F.col("kind") == "surname", F.right("identity", F.lit(1))).otherwise(F.left("identity", F.lit(1)))
+    more = F.repeat(F.when(own.rlike(r"\p{L}"), own).otherwise("a"), more.cast("int"))
+    identity = F.when(F.col("kind") == "email", F.concat(more, "identity")).otherwise(F.concat("identity", more))
     digest = F.sha2(F.concat_ws("|", F.lit(key), "kind", "identity", F.col("attempt").cast("string")), 512)
 
     def replaced(char: Column, at: Column) -> Column:
         draw = F.conv(F.substr(digest, at % 31 * 4 + 1, F.lit(4)), 16, 10).cast("int")
+        tests = [(F.contains(F.lit(shape + _EXTRA.get(shape, "")), char), shape) for shape in SHAPES]
+        tests += [(char.rlike(script), letters) for script, letters in SCRIPTS.items()]
         result = char
-        for shape in SHAPES:
-            drawn = F.substr(F.lit(shape), draw % len(shape) + 1, F.lit(1))
-            result = F.when(F.contains(F.lit(shape + _EXTRA.get(shape, "")), char), drawn).otherwise(result)
+        for fits, letters in reversed(tests):
+            result = F.when(fits, F.substr(F.lit(letters), draw % len(letters) + 1, F.lit(1))).otherwise(result)
         return result
 
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (F.conv(F.substr(digest, i * 4 + 1, F.lit(4)), 16, 10).cast("int") % 254 + 1).cast("string"))

@@ -51,5 +51,15 @@ def test_crowded_surrogates_stay_distinct(spark):
     assert len(found) == len(rows) == len(made) and not made & {i for _, i in rows}
 
 
+def test_addresses_and_names_in_any_script(spark):
+    texts = ["写信给 王小明@例子.中国 吧", "γράψε στο νίκος@παράδειγμα.ελ", "إلى محمد@مثال.مصر", "ა@ბ.გ", "_@-.-", "٣@٤.٥", "Mr Παπαδόπουλος"]
+    found = [r["text"] for r in replace_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+    assert len(found) == len(texts) and not set(found) & set(texts)
+    everything = " ".join(found)
+    assert re.search(r"写信给 [\u4e00-\u9fff]{3,}@[\u4e00-\u9fff]{2}\.[\u4e00-\u9fff]{2} 吧", everything)
+    assert re.search(r"στο [α-ω]{5,}@[α-ω]{10}\.[α-ω]{2}", everything) and re.search(r"Mr [Α-Ω][α-ω]+", everything)
+    assert not re.search("王小明|νίκος|محمد|Παπαδόπουλο", everything)
+
+
 def test_no_rows(spark):
     assert replace_personal_data(spark.createDataFrame([], "text string")).count() == 0
