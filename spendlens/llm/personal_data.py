@@ -2,8 +2,10 @@
 
 E-mail addresses, phone, card and social-security numbers, IP addresses and names give
 way to invented ones of the same shape.  A surrogate depends only on a secret key and on
-the entity, so an entity reads the same wherever it occurs, in any notation.  Names keep
-their script, first names their gender.  Surrogates are checked over the whole corpus:
+the entity, so an entity reads the same wherever it occurs, in any notation, a phone number
+with or without its country code.  A name is known by a title or a common first name
+before it, and then replaced wherever the same text mentions it.  Names keep their script,
+first names their gender.  Surrogates are checked over the whole corpus:
 if two entities would share one, or one equals a real entity, another is drawn.
 """
 
@@ -30,9 +32,10 @@ ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 PHONE = r"\+(?=(?:[ ().-]*\d){7})\d[\d ().-]{7,17}\d(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\p{L}\d.-])\d(?:[ -]?\d){12,18}(?![\p{L}\d-])"
-FIRST = rf"\b(?:{_KNOWN})(?= \p{{Lu}}\p{{Ll}})"
-SURNAME = rf"(?<=\b(?:{'|'.join(TITLES)}|{_KNOWN})\.? )\p{{Lu}}\p{{Ll}}+(?:-\p{{Lu}}\p{{Ll}}+)?"
-ENTITY = "|".join((EMAIL, ADDRESS, SOCIAL, PHONE, CARD, FIRST, SURNAME))
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:-\p{Lu}\p{Ll}+)*"
+#: A title covers all capitalised words after it, known first names the next one.
+NAMED = rf"\b(?:(?:{'|'.join(TITLES)})\.?(?: {NAME})+|(?:(?:{_KNOWN}) )+{NAME})(?!\p{{L}})"
+NUMBERED = "|".join((EMAIL, ADDRESS, SOCIAL, PHONE, CARD))
 #: A quick sign that a text may hold an entity: an at sign, seven digits close together, a title or a known name.
 SIGN = rf"@|\d(?:[ ().-]{{0,2}}\d){{3}}|\b(?:{'|'.join(TITLES)}|{_KNOWN})\b"
 
@@ -51,6 +54,19 @@ SCRIPTS = {
 }
 
 
+#: Digits of a phone number, from its end, that tell it from others; a country code stands before them.
+NATIONAL = 10
+
+
+def _entity_pattern(text: Column) -> Column:
+    """What to replace in a text: numbers, addresses, and every mention of the names that it introduces."""
+    words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(NAMED), F.lit(0)), lambda named: F.split(named, " ")))
+    names = F.array_distinct(F.filter(words, lambda word: ~word.rlike(rf"^(?:{'|'.join(TITLES)})\.?$")))
+    # In descending order a longer name comes before its own beginning.
+    mention = F.concat(F.lit(r"|(?<![\p{L}\p{N}])(?:"), F.array_join(F.sort_array(names, asc=False), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.concat(F.lit(NUMBERED), F.when(F.size(names) > 0, mention).otherwise(""))
+
+
 def _kind(entity: Column) -> Column:
     names = F.lower(F.lit(f"|{_KNOWN}|"))
     return (
@@ -92,7 +108,7 @@ def _surrogate(key: str) -> Column:
 
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (F.conv(F.substr(digest, i * 4 + 1, F.lit(4)), 16, 10).cast("int") % 254 + 1).cast("string"))
     drawn = F.array_join(F.transform(F.split(identity, "(?<=.)(?=.)"), replaced), "")
-    # The first digit tells a card's network and a phone's country.
+    # The first digit tells a card's network and a phone's region.
     number = F.concat(F.left(identity, F.lit(1)), F.substr(drawn, F.lit(2)))
     return (
         F.when(F.col("kind") == "address", F.array_join(octets, "."))
@@ -137,19 +153,23 @@ def replace_personal_data(docs: DataFrame, key: str = "spendlens") -> DataFrame:
     """
     text = F.col("text")
     suspect = F.coalesce(text.rlike(SIGN), F.lit(False))
-    matches = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
+    matches = F.regexp_extract_all("text", F.col("pattern"), F.lit(0))
     # Copies of a text are rewritten once.
-    texts = docs.filter(suspect).select("text").distinct().withColumn("entities", matches).filter(F.size("entities") > 0)
+    texts = docs.filter(suspect).select("text").distinct().withColumn("pattern", _entity_pattern(text)).withColumn("entities", matches).filter(F.size("entities") > 0)
     texts = saved(texts.withColumn("text_key", F.sha2("text", 256)))
     entities = texts.select(F.explode("entities").alias("entity")).distinct().withColumn("kind", _kind(F.col("entity")))
     digits = F.regexp_replace("entity", r"\D", "")
-    entities = saved(entities.withColumn("identity", F.when(F.col("kind").isin("phone", "card", "social"), digits).otherwise(F.lower("entity"))))
+    national = F.right(digits, F.lit(NATIONAL))
+    identity = F.when(F.col("kind") == "phone", national).when(F.col("kind").isin("card", "social"), digits).otherwise(F.lower("entity"))
+    entities = saved(entities.withColumn("identity", identity))
     known = distinct_surrogates(entities.select("kind", "identity").distinct(), key)
-    known = entities.join(known, ["kind", "identity"]).select("entity", _in_format(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("surrogate"))
+    country = F.when(F.col("kind") == "phone", F.left(digits, F.length(digits) - F.length("identity"))).otherwise("")
+    surrogate = _in_format(F.col("entity"), F.col("kind"), F.concat(country, "surrogate"))
+    known = entities.join(known, ["kind", "identity"]).select("entity", surrogate.alias("surrogate"))
     places = texts.select("text_key", F.posexplode("entities").alias("at", "entity")).join(known, "entity")
     # One text's surrogates, in order.
     places = places.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("places"))
-    between = F.split("text", ENTITY, -1)
+    between = F.split("text", F.col("pattern"), -1)
     rewritten = F.array_join(F.zip_with(between, F.col("places.surrogate"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     rewritten = texts.join(places, "text_key").select("text_key", rewritten.alias("rewritten"))
 

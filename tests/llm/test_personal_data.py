@@ -61,5 +61,20 @@ def test_addresses_and_names_in_any_script(spark):
     assert not re.search("王小明|νίκος|محمد|Παπαδόπουλο", everything)
 
 
+def test_later_mentions_read_the_same(spark):
+    texts = [
+        "Mary Smith called. Later Smith paid Mary, not Smithson.", "Dr Jennifer Smith-Jones met Mr McDonald. Jennifer left McDonald.",
+        "Call +1 (212) 555-0147 or (212) 555-0147.", "Smith alone is a trade, and Mary a ship. Peter. Then he left.",
+    ]
+    rows = replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    found = {r["doc_id"]: r["text"] for r in rows}
+    first, last = re.fullmatch(r"(\w+) (\w+) called\. Later \2 paid \1, not Smithson\.", found[0]).groups()
+    assert first in FIRST_NAMES[1] and first != "Mary" and last != "Smith"
+    names = re.fullmatch(r"Dr (\w+) ([\w-]+) met Mr (\w+)\. \1 left \3\.", found[1]).groups()
+    assert not set(names) & {"Jennifer", "Smith-Jones", "McDonald"}
+    phone = re.fullmatch(r"Call \+1 (\(\d{3}\) \d{3}-\d{4}) or \1\.", found[2])[1]
+    assert phone != "(212) 555-0147" and found[3] == texts[3]
+
+
 def test_no_rows(spark):
     assert replace_personal_data(spark.createDataFrame([], "text string")).count() == 0
