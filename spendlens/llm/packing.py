@@ -5,11 +5,12 @@ lengths as a sequence has tokens.  So Spark tokenizes and counts, the driver pla
 over the histogram of lengths, whose size does not grow with the corpus, and Spark
 looks up each piece's place in the plan.
 
-The plan is made by bin completion: take the longest remaining piece, search the
-fillings of the room beside it depth first, and keep the best one.  The search starts
-from the best-fit filling, skips fillings that a longer piece in place of shorter ones
-would dominate, and prunes where even all shorter pieces could not beat the least
-waste found so far.  The chosen filling repeats while its lengths last.
+The plan is made by bin completion: take the longest remaining piece, and fill the room
+beside it.  A first plan takes the filling with the least waste each time and repeats it
+while its lengths last.  If that needs more sequences than the tokens alone would, a
+branch-and-bound search tries to better it: it follows several fillings for each longest
+piece, often or rarely repeated, leaves out those that a longer piece in place of a
+shorter one would dominate, and prunes where the waste so far rules out a shorter plan.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 #: Fillings tried for one bin before the best so far is taken.
 SEARCH_STEPS = 2000
+#: Fillings followed for each longest piece, and steps of the whole search for a shorter plan.
+BRANCHES, PLAN_STEPS = 6, 2_000_000
 #: Words whose ids a Python worker remembers; beyond that it starts afresh.
 KNOWN_WORDS = 1_000_000
 
@@ -130,30 +134,130 @@ def best_filling(room: int, lengths: list[int], counts: dict[int, int]) -> list[
     return best
 
 
+def undominated_fillings(room: int, lengths: list[int], counts: dict[int, int]) -> tuple[list[list[int]], int]:
+    """Fillings in which no longer piece could take a shorter one's place, least waste first, and the steps taken."""
+    found, steps = [], 0
+    total_below = [0, *accumulate(n * counts[n] for n in lengths)]
+    stack = [(room, bisect_right(lengths, room), ())]
+    while stack and steps < SEARCH_STEPS // 10:
+        left, at, chosen = stack.pop()
+        steps += 1
+        if not at:
+            # For each piece, and for none: the longest left over that would fit in its place.
+            for length in {0, *chosen}:
+                other = bisect_right(lengths, length + left) - 1
+                while other >= 0 and lengths[other] > length and chosen.count(lengths[other]) >= counts[lengths[other]]:
+                    other -= 1
+                if other >= 0 and lengths[other] > length:
+                    break
+            else:
+                found.append((left, len(chosen), list(chosen)))
+            continue
+        length = lengths[at - 1]
+        spare = chosen.count(length) < counts[length]
+        # Without this piece, the shorter ones must leave too little room for it.
+        if not spare or left - total_below[at - 1] < length:
+            stack.append((left, at - 1, chosen))
+        if spare:
+            after = left - length
+            stack.append((after, min(at, bisect_right(lengths, after)), (*chosen, length)))
+    return [filling for _, _, filling in sorted(found)[:BRANCHES]], steps
+
+
+Plan = list[tuple[list[int], int]]
+
+
+def repeats(filling: list[int], counts: dict[int, int]) -> int:
+    return min(counts[n] // filling.count(n) for n in set(filling))
+
+
+def without(counts: dict[int, int], filling: list[int], times: int) -> dict[int, int]:
+    rest = dict(counts)
+    for length in filling:
+        rest[length] -= times
+        if not rest[length]:
+            del rest[length]
+    return rest
+
+
+def first_plan(counts: dict[int, int], capacity: int) -> Plan:
+    """Fillings and how often each repeats, always the one with the least waste."""
+    counts, lengths, plan = dict(counts), sorted(counts), []
+    while lengths:
+        longest = lengths[-1]
+        counts[longest] -= 1
+        filling = [longest, *best_filling(capacity - longest, lengths if counts[longest] else lengths[:-1], counts)]
+        counts[longest] += 1
+        times = repeats(filling, counts)
+        for length in filling:
+            counts[length] -= times
+        plan.append((filling, times))
+        lengths = [n for n in lengths if counts[n]]
+    return plan
+
+
+def shortest_plan(counts: dict[int, int], capacity: int) -> Plan:
+    """The first plan, or the shortest that the search finds within its steps.
+
+    The search goes by discrepancies: first plans that leave the most promising branch
+    once, then twice, and so on.
+    """
+    total = sum(n * k for n, k in counts.items())
+    best = first_plan(counts, capacity)
+    least, bound = sum(times for _, times in best), -(-total // capacity)
+    steps, allowed, cut = 0, 0, True
+    while cut and least > bound and steps < PLAN_STEPS:
+        allowed, cut = allowed + 1, False
+        stack, seen = [(counts, 0, total, (), allowed)], {}
+        while stack and least > bound and steps < PLAN_STEPS:
+            left, used, tokens, chosen, spare = stack.pop()
+            steps += len(left)
+            # Even without further waste, the rest needs this many.
+            if used - (-tokens // capacity) >= least:
+                continue
+            if not left:
+                least, best = used, []
+                while chosen:
+                    chosen, *step = chosen
+                    best.append(tuple(step))
+                best.reverse()
+                continue
+            state = frozenset(left.items())
+            if state in seen and seen[state][0] <= used and seen[state][1] >= spare:
+                continue
+            seen[state] = (used, spare)
+            lengths = sorted(left)
+            longest = lengths[-1]
+            others = without(left, [longest], 1)
+            fillings, taken = undominated_fillings(capacity - longest, lengths if longest in others else lengths[:-1], others)
+            steps += taken
+            fillings = [[longest, *f] for f in fillings] or [[longest, *best_filling(capacity - longest, sorted(others), others)]]
+            options = [(filling, repeats(filling, left)) for filling in fillings]
+            # Halves of the repeats make up any number of them.
+            options += [(f, times >> k) for k in range(1, max(t for _, t in options).bit_length()) for f, times in options if times >> k]
+            cut |= not spare and len(options) > 1
+            for filling, times in options if spare else options[:1]:
+                after = without(left, filling, times)
+                worse = filling is not options[0][0] or times != options[0][1]
+                stack.append((after, used + times, tokens - times * sum(filling), (chosen, filling, times), spare - worse))
+    return best
+
+
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
     """Slots for all pieces: length, first piece, pieces in all, pieces a sequence, first sequence, offset.
 
     Pieces of a length are numbered from 0.  A slot takes a run of them and deals it
     out over consecutive sequences.
     """
-    counts, given = dict(histogram), dict.fromkeys(histogram, 0)
-    lengths, slots, sequence = sorted(counts), [], 0
-    while lengths:
-        longest = lengths[-1]
-        counts[longest] -= 1
-        rest = lengths if counts[longest] else lengths[:-1]
-        filling = [longest, *best_filling(capacity - longest, rest, counts)]
-        counts[longest] += 1
-        times = {n: filling.count(n) for n in filling}
-        repeat = min(counts[n] // k for n, k in times.items())
+    given, slots, sequence = dict.fromkeys(histogram, 0), [], 0
+    for filling, repeat in shortest_plan(histogram, capacity):
         offset = 0
-        for length, k in times.items():
+        for length in dict.fromkeys(filling):
+            k = filling.count(length)
             slots.append((length, given[length], repeat * k, k, sequence, offset))
             given[length] += repeat * k
-            counts[length] -= repeat * k
             offset += length * k
         sequence += repeat
-        lengths = [n for n in lengths if counts[n]]
     return slots
 
 

@@ -56,6 +56,14 @@ def test_plan_is_close_to_the_lower_bound(seed):
     assert check_gapless(places, 4096) <= -(-lengths.sum() // 4096) + 1
 
 
+def test_frequent_lengths_share_sequences_well():
+    """1408 + 1408 + 640 + 640 and 1536 + 1536 + 960; the least waste first would take 1536 + 4 * 640."""
+    histogram = {640: 2000, 960: 1000, 1408: 2000, 1536: 2000}
+    slots = plan_sequences(histogram, 4096)
+    places = [(sequence + i // each, offset + i % each * length, length) for length, _, count, each, sequence, offset in slots for i in range(count)]
+    assert len(places) == sum(histogram.values()) and check_gapless(places, 4096) == 2000
+
+
 def test_filling_leaves_least_room():
     assert sorted(best_filling(10, [3, 5, 6, 7], {3: 1, 5: 2, 6: 1, 7: 1})) in ([3, 7], [5, 5])
     assert best_filling(10, [4, 6, 9], {4: 1, 6: 1, 9: 1}) == [6, 4]  # best fit alone would take 9
