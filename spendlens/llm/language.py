@@ -13,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.shared import read_table
 
 UNDETERMINED = "und"
 HIDDEN, WINDOW = 8, 48
-#: Labelled texts for each language that the network learns from, about.
+#: Distinct labelled texts of each language, at most, that the network learns from.
 TEXTS_PER_LANGUAGE = 500
 STEPS, BATCH, RATE = 500, 256, 0.02
 #: Windows read side by side.
@@ -171,21 +171,21 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for every input row.
 
     Learns from ``text`` and ``lang`` of the rows where ``learn_from`` holds (all by
-    default): about ``TEXTS_PER_LANGUAGE`` of each language, picked by a hash of the text.
+    default): up to ``TEXTS_PER_LANGUAGE`` distinct texts of each language, picked by a hash.
     Texts that are null or have no letter get ``und`` and score 0, and so do all texts if
     there is nothing to learn from.  Null ids and repeated rows stay; other columns are ignored.
     """
     known = docs.filter(learn_from) if learn_from is not None else docs
     known = known.filter(F.col("lang").isNotNull() & F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages, network = sorted(counts), None
+    known = known.select("lang", "text", F.xxhash64("text").alias("hash"))
+    # Copies count once, and only hashes are ranked, so no text is shuffled that isn't picked.
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    ranked = known.select("lang", "hash").distinct().withColumn("nth", nth).filter(F.col("nth") <= TEXTS_PER_LANGUAGE)
+    picked = known.join(F.broadcast(ranked.drop("nth")), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
+    picked = sorted((r["lang"], r["hash"], r["text"]) for r in picked.collect())
+    languages, network = sorted({lang for lang, _, _ in picked}), None
     if languages:
-        parts = F.create_map(*(F.lit(x) for lang in languages for x in (lang, max(1, counts[lang] // TEXTS_PER_LANGUAGE))))
-        picked = known.filter(F.pmod(F.xxhash64("text"), F.try_element_at(parts, F.col("lang"))) == 0).select("text", "lang").collect()
-        learnt = {r["lang"] for r in picked}
-        languages = [lang for lang in languages if lang in learnt]
-        if languages:
-            network = train([r["text"] for r in picked], [languages.index(r["lang"]) for r in picked], len(languages))
+        network = train([text for _, _, text in picked], [languages.index(lang) for lang, _, _ in picked], len(languages))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(_labelled(network, languages), f"doc_id {kind}, lang_pred string, score double")
 

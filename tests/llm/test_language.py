@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from spendlens.llm import language
 from spendlens.llm.language import WINDOW, Network, identify_languages, windows
 
 WORDS = {"en": "the and this thing with other water".split(), "de": "der und nicht schön auch über wasser".split(), "fr": "le et être avec où déjà eau".split()}
@@ -42,3 +43,13 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
     assert {r["lang_pred"] for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
     assert identify_languages(docs.limit(0)).count() == 0
+
+
+def test_learns_from_distinct_texts_of_every_language(spark, monkeypatch):
+    """Many copies of few texts neither drop a language nor fill the sample."""
+    rows = [(" ".join(WORDS[lang][i : i + 4]), lang) for lang in WORDS for i in range(3)] * 700
+    learnt = []
+    monkeypatch.setattr(language, "train", lambda texts, labels, languages: learnt.extend(zip(texts, labels, strict=True)) or Network.fresh(languages))
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    identify_languages(docs)
+    assert sorted(learnt) == sorted((text, sorted(WORDS).index(lang)) for text, lang in set(rows))
