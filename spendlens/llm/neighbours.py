@@ -5,7 +5,8 @@ equal slots.  A table files each vector under the slots of several functions.  A
 neighbour that just misses the query's bucket lies in one next to it, and how likely
 each such bucket holds it follows from the normal distribution.  A query visits buckets
 in that order until the chance of having met a neighbour is high enough.  What the tables
-turn up is merged and ranked by exact inner products.
+turn up is merged and ranked by exact inner products.  Queries whose neighbours turn out to
+be farther away than expected search once more, as far as their own distance asks for.
 
 For unit vectors the largest inner product is the smallest distance.  Others get one
 more component, which makes all lengths equal without changing inner products.
@@ -63,13 +64,13 @@ class Hashes:
     def places(self, lifted: np.ndarray) -> np.ndarray:
         return (lifted @ self.directions / self.width + self.shifts).reshape(len(lifted), TABLES, FUNCTIONS)
 
-    def probes(self, place: np.ndarray) -> Iterator[np.ndarray]:
-        """For one query and table, the buckets to visit, most promising first."""
+    def probes(self, place: np.ndarray, distance: float) -> np.ndarray:
+        """For one query and table, the buckets to visit for neighbours at a distance, most promising first."""
         slots = np.floor(place)
         steps = np.arange(-3, 4)
-        edge = (slots[:, None] + steps - place[:, None]) * self.width / max(self.distance, 1e-9)
+        edge = (slots[:, None] + steps - place[:, None]) * self.width / max(distance, 1e-9)
         normal = np.vectorize(lambda x: 0.5 * (1 + math.erf(x / math.sqrt(2))))
-        chance = normal(edge + self.width / max(self.distance, 1e-9)) - normal(edge)
+        chance = normal(edge + self.width / max(distance, 1e-9)) - normal(edge)
         joint = chance[0]
         for other in chance[1:]:
             joint = np.multiply.outer(joint, other)
@@ -117,8 +118,8 @@ def _filed(hashes: Hashes, asking: bool):
                 places, keys, rows = hashes.places(lifted), [], []
                 for table in range(TABLES):
                     if asking:
-                        for row, place in enumerate(places[:, table]):
-                            keys.append(bucket_key(table, hashes.probes(place)))
+                        for row, (place, distance) in enumerate(zip(places[:, table], part["distance"].to_pylist(), strict=True)):
+                            keys.append(bucket_key(table, hashes.probes(place, distance)))
                             rows.append(np.full(len(keys[-1]), row))
                     else:
                         keys.append(bucket_key(table, np.floor(places[:, table]).astype(np.int64)))
@@ -177,23 +178,35 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     sample = everything.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").collect()
     hashes = Hashes.fit(np.array([r["vector"] for r in sample]), total, longest, k)
     kind = "bucket long, vec_id long, vector binary"
-    filed = everything.mapInArrow(_filed(hashes, False), kind)
-    asked = saved(asked.mapInArrow(_filed(hashes, True), kind))
+    filed = saved(everything.mapInArrow(_filed(hashes, False), kind))
+    asked = saved(asked.withColumn("distance", F.lit(hashes.distance)))
 
     # A bucket with very many vectors or queries is compared in blocks.
     def blocks(table: DataFrame, name: str) -> DataFrame:
         return table.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
 
-    sizes = saved(blocks(filed, "filed_blocks").join(blocks(asked, "asked_blocks"), "bucket"))
-    own = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))
-    filed = filed.join(sizes, "bucket").withColumn("f", own % F.col("filed_blocks")).withColumn("q", F.explode(F.expr("sequence(0, asked_blocks - 1)")))
-    asked = asked.join(sizes, "bucket").withColumn("q", own % F.col("asked_blocks")).withColumn("f", F.explode(F.expr("sequence(0, filed_blocks - 1)")))
-    keys = ["bucket", F.col("f").cast("long"), F.col("q").cast("long")]
-    filed, asked = (t.select(*keys, "vec_id", "vector").groupBy("bucket", "f", "q") for t in (filed, asked))
-    found = asked.cogroup(filed).applyInPandas(_compare(k), "query_id long, vec_id long, score double")
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return merged.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def search(asked: DataFrame) -> DataFrame:
+        asked = saved(asked.mapInArrow(_filed(hashes, True), kind))
+        sizes = saved(blocks(filed, "filed_blocks").join(blocks(asked, "asked_blocks"), "bucket"))
+        own = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))
+        there = filed.join(sizes, "bucket").withColumn("f", own % F.col("filed_blocks")).withColumn("q", F.explode(F.expr("sequence(0, asked_blocks - 1)")))
+        asked = asked.join(sizes, "bucket").withColumn("q", own % F.col("asked_blocks")).withColumn("f", F.explode(F.expr("sequence(0, filed_blocks - 1)")))
+        keys = ["bucket", F.col("f").cast("long"), F.col("q").cast("long")]
+        there, asked = (t.select(*keys, "vec_id", "vector").groupBy("bucket", "f", "q") for t in (there, asked))
+        return asked.cogroup(there).applyInPandas(_compare(k), "query_id long, vec_id long, score double")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return merged.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    first = saved(ranked(search(asked)))
+    last = first.filter(F.col("rank") == min(k, total - 1)).select(F.col("query_id").alias("vec_id"), "score")
+    # Who found too few looks as far as unrelated vectors are.
+    away = F.sqrt(F.greatest(F.lit(0.0), 2 * longest**2 - 2 * longest * F.col("score") / length))
+    again = asked.join(last, "vec_id", "left").withColumn("distance", F.when(F.col("score").isNull(), math.sqrt(2) * longest).otherwise(away))
+    again = again.filter(F.col("distance") > hashes.distance * (1 + 1e-6)).select(*asked.columns)
+    return ranked(first.select("query_id", "vec_id", "score").unionByName(search(again)))
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

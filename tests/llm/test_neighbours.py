@@ -28,6 +28,22 @@ def test_recall_with_differing_lengths(spark):
     assert hits >= 0.9 * 450
 
 
+def test_recall_beside_tight_clusters(spark):
+    """Most vectors lie close together; the others' neighbours are much farther away."""
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(8, 24))
+    points = np.concatenate([np.repeat(centres, 200, axis=0) + 0.02 * rng.normal(size=(1600, 24)), rng.normal(size=(400, 24))])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(points)], KIND)
+    found = {}
+    for r in nearest(table, table.filter("vec_id >= 1600 and vec_id % 10 = 0"), 10).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    queries = range(1600, 2000, 10)
+    scores = points @ points.T - 9 * np.eye(len(points))
+    hits = sum(len(found.get(q, set()) & set(np.argsort(-scores[q])[:10].tolist())) for q in queries)
+    assert all(len(found.get(q, ())) == 10 for q in queries) and hits >= 0.9 * 400
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     rows = [(i, [0.6, 0.8, 0.0]) for i in range(60)]
     rows += [(100, None), (101, [0.0, 0.0, 0.0]), (102, [float("nan"), 1.0, 0.0]), (103, [None, 1.0, 0.0]), (None, [1.0, 0.0, 0.0]), (104, [float("inf"), 1.0, 0.0])]
