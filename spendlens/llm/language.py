@@ -8,7 +8,6 @@ of any length are read whole, in windows side by side.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,6 @@ TEXTS_PER_LANGUAGE = 500
 STEPS, BATCH, RATE = 500, 256, 0.02
 #: Windows read side by side.
 SIDE_BY_SIDE = 4096
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(text: str) -> np.ndarray:
@@ -149,7 +147,7 @@ def _labelled(network: Network | None, languages: list[str]):
 
             for row, text in enumerate(batch["text"]):
                 text = text.as_py() or ""
-                if network is None or not LETTER.search(text):
+                if network is None or not any(map(str.isalpha, text)):
                     continue
                 waiting.append(windows(text))
                 owners.append(np.full(len(waiting[-1]), row))

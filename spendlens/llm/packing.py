@@ -56,6 +56,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self[""] = b""
 
     def __missing__(self, word: str) -> bytes:
@@ -69,7 +70,9 @@ class WordIds(dict):
         if len(self) > KNOWN_WORDS:
             self.clear()
             self[""] = b""
-        text = text.lower() if text.isascii() else text
+        lower = text.lower() if text.isascii() else text
+        if not any(token in lower for token in self.special):  # in lower case a plain word could become one
+            text = lower
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 

@@ -27,14 +27,16 @@ FIRST_NAMES = (
     "Анна Мария Елена Ольга Наталья Татьяна Ирина".split(),
 )
 _KNOWN = "|".join(name for names in FIRST_NAMES for name in names)
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)++"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 PHONE = r"\+(?=(?:[ ().-]*\d){7})\d[\d ().-]{7,17}\d(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\p{L}\d.-])\d(?:[ -]?\d){12,18}(?![\p{L}\d-])"
-NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:-\p{Lu}\p{Ll}+)*"
-#: A title covers all capitalised words after it, known first names the next one.
-NAMED = rf"\b(?:(?:{'|'.join(TITLES)})\.?(?: {NAME})+|(?:(?:{_KNOWN}) )+{NAME})(?!\p{{L}})"
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:-\p{Lu}\p{Ll}+(?!\p{L}))*+"
+#: A title covers all capitalised words after it, known first names the next one.  Possessive
+#: repeats keep the pattern from recursing, however many words follow.
+_WORD = rf"{NAME}(?!\p{{L}})"
+NAMED = rf"\b(?:(?:{'|'.join(TITLES)})\.?(?: {_WORD})++|(?:{_KNOWN})(?: (?:{_KNOWN})(?= {_WORD}))*+ {_WORD})"
 NUMBERED = "|".join((EMAIL, ADDRESS, SOCIAL, PHONE, CARD))
 #: A quick sign that a text may hold an entity: an at sign, seven digits close together, a title or a known name.
 SIGN = rf"@|\d(?:[ ().-]{{0,2}}\d){{3}}|\b(?:{'|'.join(TITLES)}|{_KNOWN})\b"

@@ -30,16 +30,16 @@ LOOK_ALIKES = {
 LOOK_ALIKE_COST, DROP_COST = 0.5, 0.3
 
 EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "«»„“”‘’…–—"
-#: A letter next to a look-alike or separator on both sides of which letters stand, or a letter three times in a row.
-SUSPICIOUS = re.compile(r"[^\W\d_][^\s]*[\d@$!|+€(£._*-]+[^\s]*[^\W\d_]|[\d@$!|+€(£][^\W\d_]|[^\W\d_][\d@$€£]|([^\W\d_])\1\1")
+LETTERS, DISGUISE = re.compile(r"[^\W\d_]"), re.compile(r"[\d@$!|+€(£._*-]")
+#: A look-alike beside a letter, or a letter twice in a row.
+SUSPICIOUS = re.compile(r"[\d@$!|+€(£][^\W\d_]|[^\W\d_][\d@$€£]|([^\W\d_])\1")
+#: Single characters with a separator between each two: ``s t u p i d``.
 SPACED = re.compile(r"(?<![^\s])(?:[^\s][ ._*-]){3,}[^\s](?![^\s])")
 
 #: Letters of the language model: a to z, then any other byte; 0 is a word's edge.
 SYMBOLS = 28
 #: Labelled rows of each class, at most, that the classifier learns from.
 LABELLED_ROWS = 10_000
-#: Word beginnings, at most, that get a weight.
-FEATURES = 4_000
 #: Log-likelihood ratio from which a word beginning counts as a sign of toxicity.
 EVIDENCE = 12
 THRESHOLD = 0.3
@@ -84,36 +84,50 @@ class Restorer:
 
     @staticmethod
     def code(letter: str) -> int:
-        return ord(letter) - 96 if "a" <= letter <= "z" else SYMBOLS - 1
+        return ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else SYMBOLS - 1
 
     def __call__(self, word: str) -> str:
-        """The likeliest plain spelling of a lower-case word."""
-        # State: the last two symbols.  Value: cost, letters so far.
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        """The likeliest plain spelling of a lower-case word; a blank in it ends a word or means nothing."""
+        # State: the last two symbols.  Value: cost, and the last letter linked to those before it.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for at, char in enumerate(word):
             options = [(letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(char, "")]
-            if char.isalpha():
+            if char.isalpha() or char == " ":
                 options.append((char, 0.0))
             droppable = not char.isalpha() and char not in LOOK_ALIKES or char in "!|+(" or at and word[at - 1] == char
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, letters) in paths.items():
-                steps = [((b, self.code(x)), cost + extra + float(self.cost[a, b, self.code(x)]), letters + x) for x, extra in options]
+                steps = [((b, self.code(x)), cost + extra + float(self.cost[a, b, self.code(x)]), (letters, x)) for x, extra in options]
                 if droppable or not options:
-                    steps.append(((a, b), cost + DROP_COST, letters))
+                    steps.append(((a, b), cost + (DROP_COST if char != " " else 0.0), letters))
                 for state, total, spelled in steps:
                     if state not in after or total < after[state][0]:
                         after[state] = (total, spelled)
             paths = after
-        return min((cost + float(self.cost[a, b, 0]), letters) for (a, b), (cost, letters) in paths.items())[1]
+        _, letters = min(((cost + float(self.cost[a, b, 0]), letters) for (a, b), (cost, letters) in paths.items()), key=lambda p: p[0])
+        spelled = []
+        while letters:
+            letters, letter = letters
+            spelled.append(letter)
+        return "".join(reversed(spelled))
+
+
+def is_suspicious(word: str) -> bool:
+    """Whether a word may be disguised: one pass over it, however long it is."""
+    if SUSPICIOUS.search(word):
+        return True
+    letter = LETTERS.search(word)
+    mark = letter and DISGUISE.search(word, letter.end())
+    return bool(mark and LETTERS.search(word, mark.end()))
 
 
 def word_features(word: str, restore: Callable[[str], str]) -> tuple[str, ...]:
-    """Beginnings of a lower-case word, and of what it disguises."""
-    core = word.strip(EDGES)
+    """Beginnings of a lower-case word, or spaced run, and of what it disguises."""
+    core = "" if " " in word else word.strip(EDGES)
     found = {core[:4], core[:5], core + "."} if core else set()
-    if SUSPICIOUS.search(word):
-        plain = restore(word.strip("\"'.,;:?«»„“”‘’…"))
-        found |= {plain[:4], plain[:5], plain + "."} if len(plain) > 2 else set()
+    if " " in word or is_suspicious(word):
+        for plain in restore(word.strip("\"'.,;:?«»„“”‘’…")).split():
+            found |= {plain[:4], plain[:5], plain + "."} if len(plain) > 2 else set()
     return tuple(found)
 
 
@@ -132,7 +146,7 @@ class TextFeatures(dict):
             self.clear()
         text = text.lower()
         words = set(text.split())
-        words.update(re.sub(r"[ ._*-]", "", m[0]) for m in SPACED.finditer(text))
+        words.update(re.sub(r"(.)[ ._*-]", r"\1 ", m[0]) for m in SPACED.finditer(text))
         return set().union(*map(self.__getitem__, words))
 
 
@@ -153,11 +167,11 @@ def _weighed_features(restore: Restorer, number: dict[str, int]) -> TextFeatures
     return TextFeatures(lambda word: tuple(number[f] for f in word_features(word, restore) if f in number))
 
 
-def fit(texts: DataFrame, restore: Restorer, share: float) -> tuple[dict[str, float], float]:
+def fit(texts: DataFrame, restore: Restorer, share: float, features: int) -> tuple[dict[str, float], float]:
     """Weight of each word beginning, and the constant, from rows of ``text`` and ``toxic`` (0 or 1).
 
-    ``share`` is the share of toxic rows among all labelled ones.  The features that tell
-    the classes apart best get weights by logistic regression.
+    ``share`` is the share of toxic rows among all labelled ones.  The ``features`` word
+    beginnings that tell the classes apart best get weights by logistic regression.
     """
     rows = texts.mapInArrow(_counted_features(restore), "feature string, clean long, toxic long").groupBy("feature")
     rows = rows.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).filter("toxic > 1")
@@ -174,13 +188,13 @@ def fit(texts: DataFrame, restore: Restorer, share: float) -> tuple[dict[str, fl
         for seen, total in pairs
     )
     rows = rows.withColumn("evidence", ratio).filter(F.col("toxic") / totals[1] > F.col("clean") / totals[0])
-    chosen = [r["feature"] for r in rows.filter(F.col("evidence") > EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(FEATURES).collect()]
+    chosen = [r["feature"] for r in rows.filter(F.col("evidence") > EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(features).collect()]
     number = {feature: i for i, feature in enumerate(chosen)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = _weighed_features(restore, number)
+        known_words = _weighed_features(restore, number)
         for batch in batches:
-            found = [list(features.of(t.as_py() or "")) for t in batch["text"]]
+            found = [list(known_words.of(t.as_py() or "")) for t in batch["text"]]
             yield pa.record_batch([batch["toxic"], pa.array(found, pa.list_(pa.int32()))], ["toxic", "features"])
 
     sample = texts.mapInArrow(run, "toxic int, features array<int>").collect()
@@ -202,14 +216,18 @@ def fit(texts: DataFrame, restore: Restorer, share: float) -> tuple[dict[str, fl
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    labels: DataFrame,
+    learn_from: Column | None = None,
+    keep: Sequence[str] = ("doc_id",),
+    features: int = 4_000,
 ) -> DataFrame:
     """The ``keep`` columns, ``score`` (0 to 1) and ``predicted`` (1 from 0.3 on) for every input row.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows where ``learn_from``, a condition on
     ``doc_id``, fails are never learnt from, nor are null labels.  The classifier sees at
-    most ``LABELLED_ROWS`` rows of each class, picked by a hash of their id; the language
-    model counts all texts.  A null text counts as empty.  Null ids and repeated rows
+    most ``LABELLED_ROWS`` rows of each class, picked by a hash of their id, and weighs at
+    most ``features`` word beginnings; the language model counts all texts.  A null text counts as empty.  Null ids and repeated rows
     stay; other columns are ignored.  Without labels every text scores near 0.
     """
     every, docs = docs.select(F.struct(*keep).alias("kept"), "text"), docs.select("doc_id", "text")
@@ -223,13 +241,13 @@ def score_toxicity(
     sample = picked[0].unionByName(picked[1]).dropDuplicates(["doc_id"])
     texts = docs.join(F.broadcast(sample), "doc_id").select("text", "toxic")
     restore = Restorer(letter_counts(docs))
-    weights, constant = fit(texts, restore, share)
+    weights, constant = fit(texts, restore, share, features)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = list(weights)
-        features, value = _weighed_features(restore, {n: i for i, n in enumerate(names)}), list(weights.values())
+        known_words, value = _weighed_features(restore, {n: i for i, n in enumerate(names)}), list(weights.values())
         for batch in batches:
-            z = np.array([constant + sum(value[f] for f in features.of(t.as_py() or "")) for t in batch["text"]])
+            z = np.array([constant + sum(value[f] for f in known_words.of(t.as_py() or "")) for t in batch["text"]])
             score = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
             predicted = pa.array((score >= THRESHOLD).astype(np.int32))
             yield pa.record_batch([batch["kept"], pa.array(score), predicted], ["kept", "score", "predicted"])

@@ -34,12 +34,12 @@ def test_windows_hold_the_whole_text():
 def test_held_out_accuracy_and_odd_rows(spark):
     rng = np.random.default_rng(1)
     rows = [(i, " ".join(rng.choice(WORDS[lang], rng.integers(2, 40))), lang) for i, lang in enumerate(["en", "de", "fr"] * 60)]
-    odd = [(1000, None, "en"), (1001, "", "de"), (1002, "12 + 3!", "fr"), (None, "the other thing", None), (1003, "und nicht " * 60000, None)]
+    odd = [(1000, None, "en"), (1001, "", "de"), (1002, "12 + 3!", "fr"), (1004, "½ ² ①", "fr"), (None, "the other thing", None), (1003, "und nicht " * 60000, None)]
     docs = spark.createDataFrame([(*r, "x") for r in rows + odd], "doc_id long, text string, lang string, score string")
     found = {r["doc_id"]: r for r in identify_languages(docs, F.col("doc_id") % 4 != 1).collect()}
     assert len(found) == len(rows) + len(odd)
     assert np.mean([found[i]["lang_pred"] == lang for i, _, lang in rows if i % 4 == 1]) > 0.95
-    assert [found[i]["lang_pred"] for i in (1000, 1001, 1002, None, 1003)] == ["und", "und", "und", "en", "de"]
+    assert [found[i]["lang_pred"] for i in (1000, 1001, 1002, 1004, None, 1003)] == ["und", "und", "und", "und", "en", "de"]
     assert all(0 <= r["score"] <= 1 for r in found.values())
     assert {r["lang_pred"] for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
     assert identify_languages(docs.limit(0)).count() == 0

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from spendlens.llm.packing import best_filling, default_tokenizer, pack, plan_sequences
 
-TEXTS = [None, "", "Hello, World! it's 12 o'clock", "ÉTÉ Straße\tNBSP x <|endoftext|> y", "word " * 700, "H̱ a\nb  c", "same", "same"]
+TEXTS = [None, "", "Hello, World! it's 12 o'clock", "ÉTÉ Straße\tNBSP x <|endoftext|> y", "word " * 700, "H̱ a\nb  c", "same", "same", "no <|ENDOFTEXT|> here"]
 
 
 def test_pieces_round_trip(spark):

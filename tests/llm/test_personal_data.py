@@ -78,3 +78,9 @@ def test_later_mentions_read_the_same(spark):
 
 def test_no_rows(spark):
     assert replace_personal_data(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_endless_addresses_and_names(spark):
+    texts = ["a@b" + ".c" * 50000, "Dr" + " Ann" * 50000, "Mary" + " Anna" * 50000 + " Miller", "Mr Ann" + "-Bo" * 50000]
+    found = [r["text"] for r in replace_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+    assert len(found) == len(texts) and not set(found) & set(texts)

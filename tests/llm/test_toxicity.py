@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.llm.toxicity import Restorer, letter_counts, score_toxicity
+from spendlens.llm.toxicity import Restorer, letter_counts, score_toxicity, word_features
 
 PLAIN = "the quiet river runs past green fields while people walk along and talk about good weather".split()
 INSULTS = ["idiot", "moron", "stupid", "scum"]
-DISGUISED = {"1d10t": "idiot", "m0r0n": "moron", "s.t.u.p.i.d": "stupid", "stuuuupid": "stupid", "$cum": "scum"}
+DISGUISED = {"1d10t": "idiot", "m0r0n": "moron", "s.t.u.p.i.d": "stupid", "stuuuupid": "stupid", "$cum": "scum", "stuupid": "stupid", "morron": "moron"}
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,7 @@ def tables(spark):
         if i % 4 == 0:
             words[rng.randrange(30)] = rng.choice(INSULTS)
         rows.append((i, " ".join(words), int(i % 4 == 0)))
-    hidden = [*DISGUISED, "i d i o t"]
+    hidden = [*DISGUISED, "i d i o t", "a m o r o n", "p a s t i d i o t"]
     rows += [(1000 + i, f"the river {word} runs past", 1) for i, word in enumerate(hidden)]
     rows += [(2000, None, None), (2001, "", None), (None, "green fields", None), (2002, "fields " * 200000, None)]
     docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows], "doc_id long, text string, toxic string")
@@ -45,6 +46,19 @@ def test_restored_spelling(tables):
     assert {word: restore(word) for word in DISGUISED} == DISGUISED
 
 
+def test_spaced_words_are_told_apart(tables):
+    restore = Restorer(letter_counts(tables[0]))
+    assert restore("p a s t m o r o n").split() == ["past", "moron"]
+
+
+def test_one_very_long_word_takes_seconds(tables):
+    restore = Restorer(letter_counts(tables[0]))
+    start = time.monotonic()
+    for word in ("a" + "-" * 1_000_000, "a1" * 100_000, "x" * 1_000_000, " ".join("x" * 100_000)):
+        word_features(word, restore)
+    assert time.monotonic() - start < 60
+
+
 def test_no_labels_and_no_rows(tables):
     docs, labels, _ = tables
     assert {r["predicted"] for r in score_toxicity(docs.limit(5), labels.limit(0)).collect()} == {0}
