@@ -29,11 +29,14 @@ from spendlens.plans import (
     listings,
     meta_ads,
     rollups,
+    scorecard,
+    spend_checks,
 )
 from spendlens.session import apply_settings, run_folder, table_folder
 from spendlens.sources import sinks, views
 from spendlens.sources.tables import LOCATION_DAILY_COLUMNS, SCHEMAS, read_table
 
+
 class Inputs:
     """The raw tables under one root, plus the derived dimensions most jobs share."""
 
@@ -103,6 +106,17 @@ def current_client_attributes(spark: SparkSession, root: str, run: RunDates | No
     return clients.current_client_attributes(Inputs(spark, root, run).mapping())
 
 
+def client_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return clients.client_change_history(Inputs(spark, root).table("board_snapshots"))
+
+
+def client_scorecard_monthly(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
+    i = Inputs(spark, root, run)
+    return scorecard.client_scorecard_monthly(
+        i.mapping(), i.table("ad_insights"), i.table("google_ad_stats"), i.events(), i.table("location_daily")
+    )
+
+
 def stale_board_items(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     return clients.stale_board_items(Inputs(spark, root, run).table("board_snapshots"), (run or RunDates()).today)
 
@@ -185,6 +199,28 @@ def budget_pacing_monthly(spark: SparkSession, root: str, run: RunDates | None =
     return budgets.budget_pacing_monthly(budget_tracker_full(spark, root, run))
 
 
+# ---------------------------------------------------------------- spend checks
+
+
+def spend_reconciliation(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
+    i = Inputs(spark, root, run)
+    return spend_checks.spend_reconciliation(
+        i.table("ad_insights"), i.table("google_ad_stats"), i.mapping(), i.meta_daily(), i.google_daily(), i.run.since
+    )
+
+
+def lead_source_costs(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
+    i = Inputs(spark, root, run)
+    return spend_checks.lead_source_costs(
+        i.events(), i.table("ad_insights"), i.table("google_ad_stats"), i.mapping(), i.current(), i.run.since
+    )
+
+
+def tracking_outages(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
+    i = Inputs(spark, root, run)
+    return spend_checks.tracking_outages(i.events(), i.table("ad_insights"), i.google_daily(), i.current(), i.run.since)
+
+
 # ---------------------------------------------------------------- attribution
 
 
@@ -339,6 +375,11 @@ def measurement_payloads(spark: SparkSession, root: str, outbox: str | None = No
     return spark.read.schema(df.schema).parquet(path)
 
 
+def crm_ad_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return crm.crm_ad_outcomes(i.table("crm_webhooks"), i.table("ad_insights"))
+
+
 def crm_event_counts(spark: SparkSession, root: str) -> DataFrame:
     return crm.crm_event_counts(Inputs(spark, root).table("crm_webhooks"))
 

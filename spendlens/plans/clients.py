@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens import config
@@ -142,6 +142,55 @@ def current_client_attributes(mapping: DataFrame) -> DataFrame:
     return current_clients(mapping).select("cg_id", "client_name", "ars", "client_status")
 
 
+def client_change_history(snapshots: DataFrame) -> DataFrame:
+    """When each of the 22 attributes of a board item changed: one row per unbroken run of equal text.
+
+    ``value`` is the text as written, NULL where the attribute is absent.  It held from
+    ``valid_from`` (the run's first extraction) until ``valid_to`` (the next run's first one,
+    NULL for the last run), and ``snapshots`` extractions show it.  A value that returns
+    later starts a new row.  Snapshots without a usable JSON array are left out; of several
+    at one moment the latest update counts.  Everything follows one shuffle by item.
+    """
+    attributes = F.array(
+        *[
+            F.struct(F.lit(name).alias("attribute"), C.board_attribute(F.col("_attrs"), attr_id).alias("value"))
+            for name, attr_id, _ in config.BOARD_ATTRIBUTES
+        ]
+    )
+    usable = (
+        snapshots.withColumn("_attrs", C.parse_attributes("column_values"))
+        .filter(F.coalesce(F.size("_attrs"), F.lit(0)) > 0)
+        .repartition("id")
+    )
+    counted = latest(
+        usable,
+        ["id", "extracted_at"],
+        [F.col("updated_at").desc_nulls_last(), F.col("column_values").desc(), F.col("name").desc()],
+    )
+    item = Window.partitionBy("id").orderBy("extracted_at").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    values = counted.select(
+        "id", "extracted_at", F.last("name").over(item).alias("client_name"), F.inline(attributes)
+    )
+    history = Window.partitionBy("id", "attribute").orderBy("extracted_at")
+    started = F.lag("extracted_at").over(history).isNull() | ~F.lag("value").over(history).eqNullSafe(F.col("value"))
+    runs = (
+        values.withColumn("_starts", started.cast("int"))
+        .withColumn("_run", F.sum("_starts").over(history))
+        .groupBy("id", "client_name", "attribute", "_run", "value")
+        .agg(F.min("extracted_at").alias("valid_from"), F.count(F.lit(1)).alias("snapshots"))
+    )
+    following = Window.partitionBy("id", "attribute").orderBy("valid_from")
+    return runs.select(
+        "id",
+        "client_name",
+        "attribute",
+        "value",
+        "valid_from",
+        F.lead("valid_from").over(following).alias("valid_to"),
+        "snapshots",
+    )
+
+
 def stale_board_items(snapshots: DataFrame, today: _dt.date, max_days: int = 31) -> DataFrame:
     """Items whose last extraction is more than ``max_days`` before ``today``.
 

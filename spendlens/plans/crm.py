@@ -1,4 +1,4 @@
-"""CRM webhooks: measurement payloads for the analytics collector, and delivery counts.
+"""CRM webhooks: measurement payloads for the analytics collector, delivery counts and outcomes per ad.
 
 Each CRM workflow delivery becomes one outbound payload row.  Bodies are built
 with ``to_json`` over a struct, which omits NULL fields, so an absent
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from spendlens import config
 from spendlens.functions import columns as C
+from spendlens.operators.relational import latest
+from spendlens.plans.meta_ads import AD_IDS
 
 # Payload parameter name for each webhook column; five lose their ``utm_`` prefix.
 PAYLOAD_PARAMS: tuple[tuple[str, str], ...] = (
@@ -64,3 +66,44 @@ def crm_event_counts(webhooks: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(*all_cols)).alias("distinct_deliveries"),
         F.count_if(has_client).alias("with_client_id"),
     )
+
+
+def crm_ad_outcomes(webhooks: DataFrame, insights: DataFrame) -> DataFrame:
+    """Spend, leads and appointments per Meta ad, matched by the ad id that the CRM recorded.
+
+    A webhook delivered again (equal in every column) counts once, and of each ad-day's
+    extractions the latest does.  Outcomes and spend without an ad id share one row with
+    a NULL id, so the totals equal those of the inputs.  Both sides are summed per ad
+    before they meet, so that row is no hot spot.
+    """
+    name = F.col("event_name")
+    ad_id = F.when(F.col("ad_id") != "", F.col("ad_id")).alias("ad_id")
+    appointments = list(config.APPOINTMENT_EVENTS.values())
+    outcomes = (
+        webhooks.distinct()
+        .groupBy(ad_id)
+        .agg(
+            F.count_if(name.startswith("subscribe_") & ~name.isin(*appointments)).alias("leads"),
+            *[F.count_if(name == event).alias(outcome) for outcome, event in config.APPOINTMENT_EVENTS.items()],
+        )
+    )
+    spend = (
+        latest(insights, [*AD_IDS, "date_start"], [F.col("extracted_at").desc(), F.col("spend").desc_nulls_last()])
+        .groupBy(ad_id)
+        .agg(F.sum(C.money("spend")).alias("_spend"), F.max("campaign_id").alias("campaign_id"))
+    )
+    counts = ["leads", *config.APPOINTMENT_EVENTS]
+    both = outcomes.unionByName(spend, allowMissingColumns=True).groupBy("ad_id")
+    ads = both.agg(
+        F.max("campaign_id").alias("campaign_id"),
+        F.coalesce(F.sum("_spend"), F.lit(0)).cast("double").alias("spend"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts],
+    )
+    return ads.select(
+        "ad_id",
+        "campaign_id",
+        "spend",
+        *counts,
+        F.coalesce(C.safe_divide(F.col("spend"), F.col("leads")), F.lit(0.0)).alias("cost_per_lead"),
+        F.coalesce(C.safe_divide(F.col("spend"), F.col("shown")), F.lit(0.0)).alias("cost_per_show"),
+    )

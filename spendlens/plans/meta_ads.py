@@ -64,6 +64,12 @@ def keyed_insights(insights: DataFrame, since: _dt.date) -> DataFrame:
     )
 
 
+def all_keyed_insights(insights: DataFrame) -> DataFrame:
+    """Rows of any date with a clean client key (``cgid``), also without impressions; NULL measures count as 0."""
+    measures = {m: F.coalesce(F.col(m), F.lit(0)) for m in MEASURES}
+    return insights.withColumns({**measures, "cgid": C.key_clean("campaign_name")}).filter(F.col("cgid").isNotNull())
+
+
 def distinct_versions(keyed: DataFrame) -> DataFrame:
     """One row per ad-day and distinct measure tuple, names from the latest extraction."""
     return latest(
@@ -157,6 +163,16 @@ def meta_ads_daily_latest(insights: DataFrame, mapping: DataFrame, today: _dt.da
     return _with_client_names(daily, mapping)
 
 
+def latest_campaign_spend(insights: DataFrame, since: _dt.date) -> DataFrame:
+    """Spend per client key, day and campaign name in exact cents, as in :func:`meta_ads_daily_latest`.
+
+    Several board names of one key do not repeat it.
+    """
+    return latest_versions(keyed_insights(insights, since)).groupBy(
+        "cgid", F.col("date_start").alias("date_spend"), "campaign_name"
+    ).agg(F.sum(C.money("spend")).alias("spend"))
+
+
 def campaign_spend(meta_daily: DataFrame) -> DataFrame:
     """Daily Meta spend per client key and campaign name."""
     return meta_daily.groupBy("cgid", "date_spend", "campaign_name").agg(

@@ -52,6 +52,10 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "budget_tracker": ("budget_rollup", "google_daily_spend"),
     "client_daily_summary": ("event_report_rollup", "ads_overview"),
     "google_spend_leads": ("client_mapping", "current_clients"),
+    "client_scorecard_monthly": ("client_mapping",),
+    "spend_reconciliation": ("client_mapping", "meta_ads_daily", "google_daily_spend"),
+    "lead_source_costs": ("client_mapping", "current_clients", "meta_ads_daily_latest", "google_spend_by_ad_group"),
+    "tracking_outages": ("client_mapping", "current_clients", "meta_ads_daily_latest", "google_daily_spend"),
 }
 
 # Building blocks that are not reports of their own.
