@@ -175,12 +175,14 @@ LOCATION_TITLE_FALLBACK = "Unknown"
 
 @dataclass(frozen=True)
 class RunDates:
-    """Dates that fix one reporting run; by default, a run of the present moment.
+    """What fixes one reporting run: its dates, by default the present ones, and where its tables are stored.
 
     ``today`` is the report date (New York calendar), ``load_time`` the load's UTC
     time, ``since`` the first ad day materialised by the Meta spend table, ``as_of`` the KPI
     day (the day before the run), ``months_back`` the trailing months of the
-    client mapping and trailing-window reports.
+    client mapping and trailing-window reports.  With ``tables``, the folder of a
+    reporting refresh, reports read the stored event, mapping and spend tables there
+    instead of building them from the raw inputs.
     """
 
     today: _dt.date = field(default_factory=lambda: _dt.datetime.now(ZoneInfo("America/New_York")).date())
@@ -188,6 +190,7 @@ class RunDates:
     months_back: int = 3
     load_time: _dt.datetime = field(default_factory=lambda: _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
     board_id: str = "7000000001"
+    tables: str | None = None
 
     @property
     def as_of(self) -> _dt.date:

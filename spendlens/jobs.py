@@ -9,6 +9,7 @@ working folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as _dt
 import time
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.config import RunDates
+from spendlens.functions import columns as C
 from spendlens.plans import (
     attribution,
     board_sync,
@@ -28,12 +30,14 @@ from spendlens.plans import (
     kpis,
     listings,
     meta_ads,
+    refresh,
     rollups,
     scorecard,
+    shard_loads,
     spend_checks,
 )
 from spendlens.session import apply_settings, run_folder, table_folder
-from spendlens.sources import sinks, views
+from spendlens.sources import sinks, versions, views
 from spendlens.sources.tables import LOCATION_DAILY_COLUMNS, SCHEMAS, read_table
 
 
@@ -49,8 +53,14 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def stored(self, name: str) -> DataFrame | None:
+        """A table of the last reporting refresh, if the run reads stored tables and it has one."""
+        return versions.current(self.spark, f"{self.run.tables}/{name}") if self.run.tables else None
+
     def mapping(self) -> DataFrame:
-        return clients.client_mapping(self.table("board_snapshots"), self.run.today, self.run.months_back)
+        return self.stored("client_mapping") or clients.client_mapping(
+            self.table("board_snapshots"), self.run.today, self.run.months_back
+        )
 
     def mapping_month(self) -> DataFrame:
         return clients.mapping_for_month(self.mapping(), self.run.report_month)
@@ -59,10 +69,14 @@ class Inputs:
         return clients.current_clients(self.mapping())
 
     def events(self) -> DataFrame:
+        if self.run.tables:
+            return rollups.read_events(self.spark, f"{self.run.tables}/events")
         return attribution.parsed_events(self.table("web_events"))
 
     def meta_daily(self) -> DataFrame:
-        return meta_ads.meta_ads_daily(self.table("ad_insights"), self.mapping(), self.run.today, self.run.since)
+        return self.stored("meta_ads_daily") or meta_ads.meta_ads_daily(
+            self.table("ad_insights"), self.mapping(), self.run.today, self.run.since
+        )
 
     def spend_leads(self, multiply_shared: bool = True) -> DataFrame:
         return attribution.spend_leads(self.events(), self.meta_daily(), self.current(), multiply_shared)
@@ -79,7 +93,7 @@ class Inputs:
         return kpis.client_kpis(report, as_of)
 
     def google_daily(self) -> DataFrame:
-        return google_ads.google_daily_spend(self.table("google_ad_stats"), self.mapping())
+        return self.stored("google_daily_spend") or google_ads.google_daily_spend(self.table("google_ad_stats"), self.mapping())
 
     def eligible_locations(self) -> DataFrame:
         return listings.eligible_locations(listings.listing_locations_flat(self.table("listing_locations")))
@@ -364,6 +378,82 @@ def rollup_property_guard(
     )
 
 
+def event_load_repair(
+    spark: SparkSession, root: str, target: str, audit: str | None = None, run: RunDates | None = None
+) -> DataFrame:
+    """Replace every shard of the event table at ``target`` that differs from its export; one row per replaced shard."""
+    i = Inputs(spark, root, run)
+    folder = run_folder(spark, "event_load_repair")
+    exported = attribution.parsed_events(i.table("web_events"))
+    return shard_loads.repair_shards(spark, exported, target, audit or f"{folder}/audit", f"{folder}/replaced", i.run.today)
+
+
+# ---------------------------------------------------------------- nightly refresh
+
+
+def ads_restatement_refresh(
+    spark: SparkSession, root: str, target: str, extracted_since: _dt.datetime, run: RunDates | None = None
+) -> DataFrame:
+    """Apply ad statistics extracted since a moment (UTC) to the stored daily ad table.
+
+    Only months with new rows are computed and rewritten; running again changes nothing.
+    Returns rows and spend of each such month before and after.
+    """
+    i = Inputs(spark, root, run)
+    insights, moment = i.table("ad_insights"), C.utc_timestamp(extracted_since)
+    new = meta_ads.keyed_insights(insights.filter(F.col("extracted_at") >= moment), i.run.since)
+    new = new.groupBy(C.month_start("date_start").alias("report_month")).agg(F.count(F.lit(1)).alias("new_rows"))
+    months = [row["report_month"] for row in new.collect()]  # one value a month
+    schema = i.meta_daily().schema
+
+    def totals(when: str) -> DataFrame:
+        stored = sinks.read_or_empty(spark, target, schema).filter(F.col("report_month").isin(months))
+        return stored.groupBy("report_month").agg(
+            F.count(F.lit(1)).alias(f"rows_{when}"), F.sum(C.money("total_spend")).cast("double").alias(f"spend_{when}")
+        )
+
+    before = new.join(totals("before"), "report_month", "left").fillna(0)
+    before = sinks.materialize(before, f"{run_folder(spark, 'ads_restatement_refresh')}/before")
+    if months:
+        days = F.col("date_start").between(min(months), _month_end(max(months)))
+        touched = insights.filter(days & C.month_start("date_start").isin(months))
+        fresh = meta_ads.meta_ads_daily(touched, i.mapping(), i.run.today, i.run.since)
+        sinks.replace_partitions(fresh, target, ["report_month"], ["cgid", "date_spend"])
+    change = F.round(F.col("spend_after") - F.col("spend_before"), 2).alias("spend_change")
+    return before.join(totals("after"), "report_month").select(
+        "report_month", "new_rows", "rows_before", "rows_after", "spend_before", "spend_after", change
+    )
+
+
+def _month_end(first: _dt.date) -> _dt.date:
+    return (first.replace(day=28) + _dt.timedelta(days=4)).replace(day=1) - _dt.timedelta(days=1)
+
+
+def reporting_refresh(spark: SparkSession, root: str, shards: str, tables: str, run: RunDates | None = None) -> DataFrame:
+    """The nightly run: load new event shards, rebuild the stored tables and refresh the reports from them.
+
+    ``shards`` holds the exported event shards, one folder each; ``tables`` the stored tables.
+    Every shard and table can fail alone: it is logged as ``FAILED`` in ``<tables>/audit``,
+    the others go on, and a failed table keeps its old rows.  Loaded shards are not loaded
+    again.  Returns what is stored afterwards, one row per table.
+    """
+    i = Inputs(spark, root, run)
+    stored = Inputs(spark, root, dataclasses.replace(i.run, tables=tables))
+    events_loaded = shard_loads.load_new_shards(spark, shards, f"{tables}/events", f"{tables}/audit", i.run.today)
+    builds = {
+        "client_mapping": i.mapping,
+        "meta_ads_daily": lambda: meta_ads.meta_ads_daily(i.table("ad_insights"), stored.mapping(), i.run.today, i.run.since),
+        "google_daily_spend": lambda: google_ads.google_daily_spend(i.table("google_ad_stats"), stored.mapping()),
+        "meta_spend_leads": stored.spend_leads,
+        "leads_and_spend": lambda: _leads_and_spend(stored, stored.mapping()),
+        "budget_tracker_full": lambda: budgets.budget_tracker_full(stored.meta_daily(), stored.google_daily(), stored.mapping()),
+    }
+    status = {"events": "SUCCESS" if events_loaded else "FAILED"}
+    for name, build in builds.items():
+        status[name] = refresh.replace_table(spark, build, tables, name, i.run.today)
+    return refresh.stored_tables(spark, tables, status)
+
+
 # ---------------------------------------------------------------- CRM
 
 

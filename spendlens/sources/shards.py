@@ -12,6 +12,7 @@ are read the same way.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,32 @@ def shard_patterns(root: str, days: Iterable[_dt.date] | None = None) -> list[st
     return [f"{base}/*analytics_*/*events_{d:%Y%m%d}" for d in sorted(set(days))]
 
 
+def shard_folders(spark: SparkSession, root: str, days: Iterable[_dt.date] | None = None) -> dict[tuple[str, str], str]:
+    """The folder of every event shard under ``root`` (or those of ``days``), by dataset and table name."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = {}
+    for pattern in shard_patterns(root, days):
+        path = jvm.org.apache.hadoop.fs.Path(pattern)
+        for status in path.getFileSystem(conf).globStatus(path) or ():
+            folder = status.getPath().toString()
+            if names := re.search(_SHARD_PATH, f"{folder}/"):
+                found[names[1], names[2]] = folder
+    return found
+
+
+def read_shards(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    """Rows of the event shards in ``folders``, in one scan, with ``dataset_name`` and ``table_name``."""
+    schema = _event_columns()
+    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+    path = F.col("_metadata.file_path")
+    return df.select(
+        F.regexp_extract(path, _SHARD_PATH, 1).alias("dataset_name"),
+        F.regexp_extract(path, _SHARD_PATH, 2).alias("table_name"),
+        *schema.fieldNames(),
+    )
+
+
 def scan_event_shards(spark: SparkSession, root: str, days: Iterable[_dt.date] | None = None) -> DataFrame:
     """Rows of all event shards (or those of ``days``) with ``dataset_name`` and ``table_name``.
 
@@ -63,13 +90,7 @@ def scan_event_shards(spark: SparkSession, root: str, days: Iterable[_dt.date] |
     if not patterns:
         empty = spark.createDataFrame([], StructType.fromDDL(SCHEMAS["web_events"]))
         return empty.select(*columns)
-    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*patterns)
-    path = F.col("_metadata.file_path")
-    return df.select(
-        F.regexp_extract(path, _SHARD_PATH, 1).alias("dataset_name"),
-        F.regexp_extract(path, _SHARD_PATH, 2).alias("table_name"),
-        *schema.fieldNames(),
-    ).select(*columns)
+    return read_shards(spark, patterns)
 
 
 def discover_shards(spark: SparkSession, root: str, days: Iterable[_dt.date] | None = None) -> DataFrame:

@@ -101,6 +101,25 @@ def overwrite_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
     ).partitionBy(*partition_by).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+    """Replace, each as a whole, the partitions of the table at ``path`` that ``df`` has rows of; others stay untouched."""
+    balanced(df, partition_by, sort_by).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(*partition_by).parquet(path)
+
+
+def rewrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+    """Like :func:`replace_partitions`, for rows that are read from the same table.
+
+    A job cannot overwrite the files it reads, so the rows go to a staging folder first.
+    """
+    spark, staging = df.sparkSession, f"{path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
+    balanced(df, partition_by, sort_by).write.partitionBy(*partition_by).parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    remove_own_folder(spark, staging)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when nothing was written yet."""
     if has_data(spark, path):
@@ -120,9 +139,7 @@ def upsert_partitions(
 
     Target rows whose key has an update are replaced by the update; all other
     rows stay; nothing is deleted.  Only partitions that receive updates are
-    rewritten: the merged rows of those partitions go to a staging folder first
-    (a job cannot overwrite the files it reads), then overwrite their partitions
-    dynamically.  ``updates`` must hold at most one row per key.
+    rewritten.  ``updates`` must hold at most one row per key.
     """
     schema = updates.select(*columns).schema
     order = [k for k in keys if k != partition_col]
@@ -135,18 +152,7 @@ def upsert_partitions(
     in_touched = current.join(touched, partition_col, "left_semi")
     kept = in_touched.join(staged.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(staged)
-    staging = f"{target.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    balanced(merged, [partition_col], order).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (
-        spark.read.schema(schema)
-        .parquet(staging)
-        .select(*columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target)
-    )
-    remove_own_folder(spark, staging)
+    rewrite_partitions(merged, target, [partition_col], order)
 
 
 def write_outbox(df: DataFrame, path: str, mode: str = "append") -> None:
