@@ -107,13 +107,14 @@ def item_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def budget_rollup(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
-    return clients.budget_rollup(Inputs(spark, root, run).table("board_snapshots"), (run or RunDates()).today, (run or RunDates()).months_back)
+    i = Inputs(spark, root, run)
+    return clients.budget_rollup(i.table("board_snapshots"), i.run.today, i.run.months_back)
 
 
 def client_mapping(spark: SparkSession, root: str, run: RunDates | None = None, target: str | None = None) -> DataFrame:
     """Build the client dimension and replace the mapping table with it."""
     df = Inputs(spark, root, run).mapping()
-    return sinks.materialize(df, target or table_folder(spark, "client_mapping"), (), ("report_month", "id"))
+    return sinks.materialize(df, target or table_folder(spark, "client_mapping", root), (), ("report_month", "id"))
 
 
 def current_client_attributes(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
@@ -132,7 +133,8 @@ def client_scorecard_monthly(spark: SparkSession, root: str, run: RunDates | Non
 
 
 def stale_board_items(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
-    return clients.stale_board_items(Inputs(spark, root, run).table("board_snapshots"), (run or RunDates()).today)
+    i = Inputs(spark, root, run)
+    return clients.stale_board_items(i.table("board_snapshots"), i.run.today)
 
 
 def unmapped_sources(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
@@ -147,13 +149,13 @@ def meta_ads_daily(spark: SparkSession, root: str, run: RunDates | None = None,
     """Build the daily Meta spend table and replace it, partitioned by month."""
     df = Inputs(spark, root, run).meta_daily()
     return sinks.materialize(
-        df, target or table_folder(spark, "meta_ads_daily"), ("report_month",), ("cgid", "date_spend")
+        df, target or table_folder(spark, "meta_ads_daily", root), ("report_month",), ("cgid", "date_spend")
     )
 
 
 def meta_ads_daily_latest(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
-    return meta_ads.meta_ads_daily_latest(i.table("ad_insights"), i.mapping(), (run or RunDates()).today, (run or RunDates()).since)
+    return meta_ads.meta_ads_daily_latest(i.table("ad_insights"), i.mapping(), i.run.today, i.run.since)
 
 
 def campaign_spend(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
@@ -161,7 +163,8 @@ def campaign_spend(spark: SparkSession, root: str, run: RunDates | None = None)
 
 
 def ads_overview(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
-    return meta_ads.ads_overview(Inputs(spark, root, run).table("ad_insights"), (run or RunDates()).today, (run or RunDates()).months_back)
+    i = Inputs(spark, root, run)
+    return meta_ads.ads_overview(i.table("ad_insights"), i.run.today, i.run.months_back)
 
 
 def insight_restatements(spark: SparkSession, root: str) -> DataFrame:
@@ -200,8 +203,8 @@ def google_spend_leads(spark: SparkSession, root: str, run: RunDates | None = No
 
 def budget_tracker(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
-    rollup = clients.budget_rollup(i.table("board_snapshots"), (run or RunDates()).today, (run or RunDates()).months_back)
-    return budgets.budget_tracker(i.table("ad_insights"), i.google_daily(), rollup, (run or RunDates()).today, (run or RunDates()).months_back)
+    rollup = clients.budget_rollup(i.table("board_snapshots"), i.run.today, i.run.months_back)
+    return budgets.budget_tracker(i.table("ad_insights"), i.google_daily(), rollup, i.run.today, i.run.months_back)
 
 
 def budget_tracker_full(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
@@ -262,7 +265,7 @@ def leads_and_spend(spark: SparkSession, root: str, run: RunDates | None = None,
     cols = df.columns
     written = sinks.materialize(
         df.withColumn("event_month", F.trunc("event_date", "month")),
-        target or table_folder(spark, "leads_and_spend"),
+        target or table_folder(spark, "leads_and_spend", root),
         ("event_month",),
         ("cgid", "event_date"),
     )
@@ -315,13 +318,14 @@ def late_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_report_rollup(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
-    return events.event_report_rollup(Inputs(spark, root, run).table("event_reports"), (run or RunDates()).today, (run or RunDates()).months_back)
+    i = Inputs(spark, root, run)
+    return events.event_report_rollup(i.table("event_reports"), i.run.today, i.run.months_back)
 
 
 def client_daily_summary(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
-    rollup = events.event_report_rollup(i.table("event_reports"), (run or RunDates()).today, (run or RunDates()).months_back)
-    overview = meta_ads.ads_overview(i.table("ad_insights"), (run or RunDates()).today, (run or RunDates()).months_back)
+    rollup = events.event_report_rollup(i.table("event_reports"), i.run.today, i.run.months_back)
+    overview = meta_ads.ads_overview(i.table("ad_insights"), i.run.today, i.run.months_back)
     return events.client_daily_summary(rollup, overview)
 
 
@@ -337,8 +341,8 @@ def rollup_daily(spark: SparkSession, root: str, run: RunDates | None = None, ta
     """Daily load into an event table (a fresh one unless ``target`` is given)."""
     folder = run_folder(spark, "rollup_daily")
     target = target or f"{folder}/events"
-    web = Inputs(spark, root, run).table("web_events")
-    return rollups.rollup_daily(spark, web, target, f"{folder}/audit", (run or RunDates()).today)
+    i = Inputs(spark, root, run)
+    return rollups.rollup_daily(spark, i.table("web_events"), target, f"{folder}/audit", i.run.today)
 
 
 def _days(first: _dt.date, last: _dt.date) -> list[_dt.date]:
@@ -509,7 +513,7 @@ def board_cell_updates(
     """Compute the nine KPI cells of every eligible item and write the outbound table."""
     i = Inputs(spark, root, run)
     items = board_sync.eligible_board_items(board_sync.board_items(i.table("board_pages")))
-    df = board_sync.board_cell_updates(items, i.kpis(), (run or RunDates()).board_id)
+    df = board_sync.board_cell_updates(items, i.kpis(), i.run.board_id)
     path = outbox or f"{run_folder(spark, 'board_cell_updates')}/outbox"
     sinks.write_outbox(df, path)
     return spark.read.schema(df.schema).parquet(path)
@@ -519,9 +523,10 @@ def sync_summary(spark: SparkSession, root: str, run: RunDates | None = None, su
     """Per-item outcome of a sync; the run counters go to a summary table."""
     i = Inputs(spark, root, run)
     items = board_sync.board_items(i.table("board_pages"))
-    per_item = board_sync.sync_summary(items, i.kpis(), i.table("cell_receipts"))
-    path = summary or f"{run_folder(spark, 'sync_summary')}/run"
-    sinks.write_outbox(board_sync.sync_run_summary(per_item), path)
+    folder = run_folder(spark, "sync_summary")
+    # Written once; the counters read the written rows.
+    per_item = sinks.materialize(board_sync.sync_summary(items, i.kpis(), i.table("cell_receipts")), f"{folder}/items")
+    sinks.write_outbox(board_sync.sync_run_summary(per_item), summary or f"{folder}/run")
     return per_item
 
 
@@ -532,7 +537,7 @@ def board_kpi_sync(spark: SparkSession, root: str, run: RunDates | None = None,
     i = Inputs(spark, root, run)
     items = board_sync.board_items(i.table("board_pages"))
     eligible = board_sync.eligible_board_items(items)
-    cells = board_sync.board_cell_updates(eligible, i.kpis((run or RunDates()).as_of), (run or RunDates()).board_id)
+    cells = board_sync.board_cell_updates(eligible, i.kpis(i.run.as_of), i.run.board_id)
     sinks.write_outbox(cells, f"{folder}/cell_updates")
     written = spark.read.schema(cells.schema).parquet(f"{folder}/cell_updates")
     item_counts = items.agg(
@@ -546,7 +551,7 @@ def board_kpi_sync(spark: SparkSession, root: str, run: RunDates | None = None,
     summary = (
         item_counts.join(cell_counts, "_run")
         .drop("_run")
-        .withColumn("run_date", F.lit((run or RunDates()).today))
+        .withColumn("run_date", F.lit(i.run.today))
         .withColumn("duration_sec", F.lit(round(time.monotonic() - started, 3)))
     )
     sinks.write_outbox(summary, f"{folder}/run_summary")
@@ -575,7 +580,7 @@ def metric_points(spark: SparkSession, root: str) -> DataFrame:
 
 def location_metrics(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
-    return listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), (run or RunDates()).load_time)
+    return listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), i.run.load_time)
 
 
 def _working_target(spark: SparkSession, i: Inputs, job: str) -> str:
@@ -598,14 +603,14 @@ def location_daily_upsert(spark: SparkSession, root: str, run: RunDates | None =
     """Merge freshly computed listing rows into the loaded table; return the whole table."""
     i = Inputs(spark, root, run)
     target = target or _working_target(spark, i, "location_daily_upsert")
-    updates = listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), (run or RunDates()).load_time)
+    updates = listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), i.run.load_time)
     _upsert(spark, target, updates)
     return _read_location_daily(spark, target)
 
 
 def location_upsert_changes(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
     i = Inputs(spark, root, run)
-    updates = listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), (run or RunDates()).load_time)
+    updates = listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), i.run.load_time)
     return listings.location_upsert_changes(i.table("location_daily"), updates)
 
 
@@ -617,8 +622,9 @@ def location_load_report(
     locs = i.eligible_locations()
     responses = i.table("listing_responses")
     rows = listings.location_metrics(locs, responses, i.run.load_time)
-    report = listings.location_load_report(locs, responses, rows)
-    sinks.write_outbox(listings.load_run_status(report), status or f"{run_folder(spark, 'location_load_report')}/run_status")
+    folder = run_folder(spark, "location_load_report")
+    report = sinks.materialize(listings.location_load_report(locs, responses, rows), f"{folder}/report")
+    sinks.write_outbox(listings.load_run_status(report), status or f"{folder}/run_status")
     return report
 
 
@@ -627,12 +633,12 @@ def listing_daily_load(spark: SparkSession, root: str, run: RunDates | None = No
     i = Inputs(spark, root, run)
     folder = run_folder(spark, "listing_daily_load")
     target = target or _working_target(spark, i, "listing_daily_load")
-    run_day = (run or RunDates()).load_time.date()
+    run_day = i.run.load_time.date()
     window = (run_day - _dt.timedelta(days=8), run_day - _dt.timedelta(days=2))
-    responses = listings.visible_responses(i.table("listing_responses"), (run or RunDates()).load_time)
+    responses = listings.visible_responses(i.table("listing_responses"), i.run.load_time)
     locs = i.eligible_locations()
     updates = sinks.materialize(
-        listings.location_metrics(locs, responses, (run or RunDates()).load_time, window), f"{folder}/updates"
+        listings.location_metrics(locs, responses, i.run.load_time, window), f"{folder}/updates"
     )
     _upsert(spark, target, updates)
     report = listings.location_load_report(locs, responses, updates)
@@ -656,7 +662,7 @@ def location_metrics_backfill(
     folder = run_folder(spark, "location_metrics_backfill")
     target = target or _working_target(spark, i, "location_metrics_backfill")
     updates = sinks.materialize(
-        listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), (run or RunDates()).load_time, (start, end)),
+        listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), i.run.load_time, (start, end)),
         f"{folder}/updates",
     )
     _upsert(spark, target, updates)

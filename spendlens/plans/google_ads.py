@@ -99,30 +99,29 @@ def google_spend_leads(events: DataFrame, stats: DataFrame, mapping: DataFrame,
         "google_monthly_ad_budget",
     )
     shared = account_pairs(mapping).groupBy("cg_id").agg(F.max("shared").alias("shared"))
-    ev = (
+    source = F.col("collected_traffic_source")
+    names = ("report_date", "campaign_id", "campaign_name", "ad_group_name", "source")
+    # Counted per property before clients are joined, so single events are never shuffled.
+    counts = (
         events.filter(F.col("event_date_as_date").isNotNull())
-        .join(dim, "property_id", "left")
-        .join(shared, "cg_id", "left")
-        .filter(
-            F.col("cg_id").isNull()
-            | _claims(
-                F.col("collected_traffic_source.manual_campaign_name"),
-                F.col("cg_id"),
-                F.coalesce(F.col("shared"), F.lit(False)),
-            )
-        )
         .groupBy(
-            "cg_id",
-            "client_name",
-            "google_monthly_ad_budget",
+            "property_id",
             F.col("event_date_as_date").alias("report_date"),
-            F.col("collected_traffic_source.manual_campaign_id").alias("campaign_id"),
-            F.col("collected_traffic_source.manual_campaign_name").alias("campaign_name"),
-            F.col("collected_traffic_source.manual_content").alias("ad_group_name"),
-            F.col("collected_traffic_source.manual_source").alias("source"),
+            source["manual_campaign_id"].alias("campaign_id"),
+            source["manual_campaign_name"].alias("campaign_name"),
+            source["manual_content"].alias("ad_group_name"),
+            source["manual_source"].alias("source"),
         )
         .agg(*count_events(GHL))
     )
+    claimed = _claims(F.col("campaign_name"), F.col("cg_id"), F.coalesce(F.col("shared"), F.lit(False)))
+    ev = (
+        counts.join(dim, "property_id", "left")
+        .join(shared, "cg_id", "left")
+        .filter(F.col("cg_id").isNull() | claimed)
+        .groupBy("cg_id", "client_name", "google_monthly_ad_budget", *names)
+        .agg(*[F.sum(event).alias(event) for event in GHL])
+    )
     ads = (
         attributed_stats(stats, mapping, "inner")
         .groupBy(
@@ -181,5 +180,6 @@ def google_spend_leads(events: DataFrame, stats: DataFrame, mapping: DataFrame,
         F.coalesce(F.col("a.total_impressions"), F.lit(0)).alias("total_impressions"),
         F.coalesce(F.col("a.total_clicks"), F.lit(0)).alias("total_clicks"),
         F.coalesce(C.safe_divide(spend, F.col("a.total_clicks")), F.lit(0.0)).alias("avg_cpc"),
+        F.coalesce(C.safe_divide(spend, F.col("a.total_impressions")) * 1000.0, F.lit(0.0)).alias("avg_cpm"),
         F.coalesce(C.safe_divide(F.col("a.total_clicks"), F.col("a.total_impressions")), F.lit(0.0)).alias("ctr"),
     )

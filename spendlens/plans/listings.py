@@ -118,6 +118,7 @@ def location_metrics(
     Per location and day the latest usable fetch containing that day wins;
     within it the last point of each metric counts; a NULL value or a missing
     metric is 0; an unknown metric creates the day without adding a column.
+    A location that several accounts list counts once, for the greatest account id.
     ``date_range`` (inclusive) limits the days produced.
     """
     flagged = _with_points(responses).withColumn("_ok", _usable(F.col("_points"))).filter(F.col("_ok"))
@@ -144,6 +145,11 @@ def location_metrics(
         *[F.coalesce(F.max(F.when(F.col("metric") == F.lit(m), F.col("v"))), F.lit(0)).alias(m) for m in METRICS]
     )
     newest = latest(wide, ["location_id", "date"], [F.col("fetched_at").desc()])
+    locations = latest(
+        locations,
+        ["location_id"],
+        [F.col("account_id").desc(), F.col("location_title").desc(), F.col("store_code").desc_nulls_last()],
+    )
     store = F.when(F.col("store_code").isNull() | (F.col("store_code") == ""), F.lit(config.STORE_FALLBACK)).otherwise(
         F.col("store_code")
     )

@@ -57,8 +57,8 @@ def rollup_daily(spark: SparkSession, web_events: DataFrame, target: str, audit:
     """Append yesterday's shards unless that day is already in the target.
 
     Logs one ``SUCCESS`` row per dataset, or one ``SKIPPED`` row with a NULL
-    dataset when the day is present or no shard exists.  Returns the rows
-    appended by this run.
+    dataset when the day is present or no shard exists.  A load that fails leaves a
+    ``FAILED`` row and raises its error.  Returns the rows appended by this run.
     """
     day = run_date - _dt.timedelta(days=1)
     table = shard_name(day)
@@ -72,7 +72,12 @@ def rollup_daily(spark: SparkSession, web_events: DataFrame, target: str, audit:
         )
         sinks.append(log, audit)
         return shard.limit(0)
-    _append_events(shard, target)
+    try:
+        _append_events(shard, target)
+    except Exception as error:
+        message = f"{day:%Y-%m-%d}: {type(error).__name__}"
+        sinks.append(spark.createDataFrame([(run_date, None, table, "FAILED", message)], AUDIT_SCHEMA), audit)
+        raise
     log = (
         shard.groupBy("dataset_name")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -140,7 +145,8 @@ def rollup_backfill(
     dataset (``day_rows`` counts the day's rows over all datasets) and one
     ``SKIPPED`` row per skipped day.
     """
-    shards = parsed_events(web_events).withColumn("_day", shard_date(F.col("table_name")))
+    wanted_shards = web_events.filter(F.col("table_name").isin([shard_name(day) for day in days]))
+    shards = parsed_events(wanted_shards).withColumn("_day", shard_date(F.col("table_name")))
     load, skip = _days_to_load(spark, shards, target, days)
     day_schema = StructType([StructField("_day", DateType())])
     wanted = spark.createDataFrame([(d,) for d in load], day_schema)

@@ -112,6 +112,7 @@ SELECT cgid_ AS cgid, coalesce(a_client_name, e_client_name, 'Unknown') AS clien
        spend_ AS total_spend, coalesce(total_impressions, 0) AS total_impressions,
        coalesce(total_clicks, 0) AS total_clicks,
        coalesce(CASE WHEN total_clicks IS NULL OR total_clicks = 0 THEN NULL ELSE spend_ / total_clicks END, 0.0) AS avg_cpc,
+       coalesce(CASE WHEN total_impressions IS NULL OR total_impressions = 0 THEN NULL ELSE spend_ / total_impressions * 1000 END, 0.0) AS avg_cpm,
        coalesce(CASE WHEN total_impressions IS NULL OR total_impressions = 0 THEN NULL
                      ELSE total_clicks / total_impressions END, 0.0) AS ctr
 FROM j

@@ -48,12 +48,16 @@ newest AS (
     SELECT *, row_number() OVER (PARTITION BY location_id, date ORDER BY fetched_at DESC) AS rn FROM wide
   ) WHERE rn = 1
 ),
+-- A location that several accounts list counts once.
 locs AS (
-  SELECT DISTINCT regexp_extract(account_id, '[^/]*$') AS account_id, regexp_extract(l.name, '[^/]*$') AS location_id,
-         CASE WHEN l.title IS NULL OR l.title = '' THEN 'Unknown' ELSE l.title END AS location_title,
-         l.storeCode AS store_code
-  FROM (SELECT account_id, unnest(locations) AS l FROM listing_locations)
-  WHERE coalesce(l.metadata.hasVoiceOfMerchant, false)
+  SELECT * FROM (
+    SELECT DISTINCT regexp_extract(account_id, '[^/]*$') AS account_id, regexp_extract(l.name, '[^/]*$') AS location_id,
+           CASE WHEN l.title IS NULL OR l.title = '' THEN 'Unknown' ELSE l.title END AS location_title,
+           l.storeCode AS store_code
+    FROM (SELECT account_id, unnest(locations) AS l FROM listing_locations)
+    WHERE coalesce(l.metadata.hasVoiceOfMerchant, false)
+  )
+  QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY account_id DESC, location_title DESC, store_code DESC NULLS LAST) = 1
 )
 SELECT CASE WHEN store_code IS NULL OR store_code = '' THEN 'unknown_store' ELSE store_code END AS store_id,
        l.account_id, n.location_id, l.location_title,

@@ -8,6 +8,7 @@ read from the session; only when it is unset, as on a laptop or in tests,
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -71,6 +72,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{ensure_work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def table_folder(spark: SparkSession, job: str) -> str:
-    """The stable folder of a table that ``job`` replaces on every run."""
-    return f"{ensure_work_root(spark)}/tables/{job}"
+def table_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The stable folder of a table that ``job`` replaces on every run over the inputs under ``root``."""
+    return f"{ensure_work_root(spark)}/tables/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}/{job}"
