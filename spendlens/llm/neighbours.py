@@ -6,7 +6,8 @@ neighbour that just misses the query's bucket lies in one next to it, and how li
 each such bucket holds it follows from the normal distribution.  A query visits buckets
 in that order until the chance of having met a neighbour is high enough.  What the tables
 turn up is merged and ranked by exact inner products.  Queries whose neighbours turn out to
-be farther away than expected search once more, as far as their own distance asks for.
+be farther away than expected search once more, as far as their own distance asks for.  The
+few that still found too little are compared with every vector, block by block.
 
 For unit vectors the largest inner product is the smallest distance.  Others get one
 more component, which makes all lengths equal without changing inner products.
@@ -206,7 +207,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     away = F.sqrt(F.greatest(F.lit(0.0), 2 * longest**2 - 2 * longest * F.col("score") / length))
     again = asked.join(last, "vec_id", "left").withColumn("distance", F.when(F.col("score").isNull(), math.sqrt(2) * longest).otherwise(away))
     again = again.filter(F.col("distance") > hashes.distance * (1 + 1e-6)).select(*asked.columns)
-    return ranked(first.select("query_id", "vec_id", "score").unionByName(search(again)))
+    second = saved(ranked(first.select("query_id", "vec_id", "score").unionByName(search(again))))
+
+    full = second.groupBy("query_id").count().filter(F.col("count") >= min(k, total)).select(F.col("query_id").alias("vec_id"))
+    lost = saved(asked.join(full, "vec_id", "left_anti"))
+    if lost.isEmpty():
+        return second
+    # One of the tables holds every vector once.
+    once = F.shiftright("bucket", 14 * FUNCTIONS) == 0
+    parts = {"f": math.ceil(total / BLOCK), "q": math.ceil(lost.count() / BLOCK)}
+    sides = {"q": lost.mapInArrow(_filed(hashes, False), kind).filter(once), "f": filed.filter(once)}
+    grouped = []
+    for own, other in (("q", "f"), ("f", "q")):
+        side = sides[own].withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts[own])))
+        side = side.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts[other] - 1).cast("long"))))
+        grouped.append(side.select("f", "q", "vec_id", "vector").groupBy("f", "q"))
+    compared = grouped[0].cogroup(grouped[1]).applyInPandas(_compare(k), "query_id long, vec_id long, score double")
+    found = second.join(lost.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti")
+    return found.unionByName(ranked(compared))
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,11 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.shared import read_table, saved, stored
 
-#: A sentence with the white space after it: up to a line's end, or to a full stop or the like before a blank.
-SENTENCE = re.compile(r"[^\n.?]*(?:[.?](?![\s])[^\n.?]*)*(?:[.?]+(?=\s)|\n|$)\s*")
+#: A sentence with the white space after it: up to a line's end, to a full stop or the like
+#: before a blank, or to an ideographic one.
+SENTENCE = re.compile(r"[^\n.?!。！？]*(?:[.?!](?!\s)[^\n.?!。！？]*)*(?:[.?!]+(?=\s)|[。！？]+|\n|$)\s*")
+#: Characters of scripts that put no blanks between words; two of them count as a word.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 #: A run has at least two sentences and this many words, or is one sentence of ``LONE_WORDS``.
 RUN_WORDS, LONE_WORDS = 20, 40
 
@@ -31,13 +35,18 @@ def sentence_ends(text: str) -> list[int]:
     return [m.end() for m in SENTENCE.finditer(text) if m.end() > m.start()]
 
 
+def word_count(sentence: str) -> int:
+    spaced = len(sentence.split())
+    return spaced if sentence.isascii() else spaced + len(UNSPACED.findall(sentence)) // 2
+
+
 def sentence_runs(text: str) -> list[tuple[int, int, int]]:
     """Hash, first sentence and sentence after the last of each run in order of place."""
     ends = sentence_ends(text)
-    words = [text[a:b].split() for a, b in zip([0, *ends], ends, strict=False)]
-    before = np.concatenate([[0], np.cumsum([len(w) for w in words])]).tolist() if words else [0]
-    joined = [" ".join(w).lower() for w in words]
-    runs, last = set(), len(words)
+    sentences = [text[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+    before = list(accumulate(map(word_count, sentences), initial=0))
+    joined = [" ".join(sentence.split()).lower() for sentence in sentences]
+    runs, last = set(), len(sentences)
 
     def enough(i: int, j: int) -> bool:
         return before[j] - before[i] >= (RUN_WORDS if j - i > 1 else LONE_WORDS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from spendlens.llm.neighbours import nearest
 
@@ -53,3 +54,12 @@ def test_copies_ties_and_unusable_vectors(spark):
     few = table.filter("vec_id < 3")
     assert nearest(few, few, 5).count() == 6
     assert nearest(table.limit(0), table, 5).count() == 0
+
+
+@pytest.mark.parametrize("count", [2, 3, 18, 21, 22])
+def test_few_vectors_in_opposite_directions(spark, count):
+    vectors = {i: [(-1.0) ** i * (1 + i % 3), 0.1 * i, 1.0 - i % 2] for i in range(count)}
+    table = spark.createDataFrame([(i, v, "x") for i, v in vectors.items()], KIND)
+    found = nearest(table, table).orderBy("query_id", "rank").collect()
+    assert len(found) == count * min(20, count - 1)
+    assert [r["vec_id"] for r in found if r["query_id"] == 1] == brute(vectors, 1, 20)

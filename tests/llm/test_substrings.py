@@ -50,3 +50,13 @@ def test_passages_stay_in_one_place(spark):
     assert found[9] == f"{own[1]} {short}" and found[7] == f"{own[2]} {own[3]}\n"
     assert found[20] is None and found[21] == "" and found[30] == f"{own[5]}\n"
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_without_blanks(spark):
+    # Made-up sentences of random ideographs.
+    rng = np.random.default_rng(2)
+    first, second, third = ("".join(map(chr, rng.integers(0x4E00, 0x9000, 30))) + end for end in "。！？")
+    shared = first + second + third
+    rows = [(1, f"{shared}甲乙。"), (2, f"丙丁！{shared}"), (3, shared), (4, "甲乙。丙丁！")]
+    found = {r["doc_id"]: r["text"] for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "丙丁！", 3: "", 4: rows[3][1]}
