@@ -43,7 +43,8 @@ LABELLED_ROWS = 10_000
 #: Log-likelihood ratio from which a word beginning counts as a sign of toxicity.
 EVIDENCE = 12
 THRESHOLD = 0.3
-KNOWN_WORDS = 400_000
+#: Words, and counts of their beginnings, that a task holds at once.
+KNOWN_WORDS, HELD_COUNTS = 100_000, 200_000
 
 
 def _symbol_table() -> np.ndarray:
@@ -153,12 +154,20 @@ class TextFeatures(dict):
 def _counted_features(restore: Restorer) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, counts = TextFeatures(lambda word: word_features(word, restore)), (Counter(), Counter())
+
+        def counted() -> pa.RecordBatch:
+            found = list(counts[0].keys() | counts[1].keys())
+            clean, toxic = (pa.array([c[f] for f in found], pa.int64()) for c in counts)
+            for held in counts:
+                held.clear()
+            return pa.record_batch([pa.array(found, pa.string()), clean, toxic], ["feature", "clean", "toxic"])
+
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 counts[toxic.as_py()].update(texts.of(text.as_py() or ""))
-        found = list(counts[0].keys() | counts[1].keys())
-        clean, toxic = ([c[f] for f in found] for c in counts)
-        yield pa.record_batch([pa.array(found, pa.string()), pa.array(clean, pa.int64()), pa.array(toxic, pa.int64())], ["feature", "clean", "toxic"])
+                if len(counts[0]) + len(counts[1]) > HELD_COUNTS:
+                    yield counted()
+        yield counted()
 
     return run
 
