@@ -44,7 +44,7 @@ LABELLED_ROWS = 10_000
 EVIDENCE = 12
 THRESHOLD = 0.3
 #: Words, and counts of their beginnings, that a task holds at once.
-KNOWN_WORDS, HELD_COUNTS = 100_000, 200_000
+KNOWN_WORDS, HELD_COUNTS = 400_000, 400_000
 
 
 def _symbol_table() -> np.ndarray:
