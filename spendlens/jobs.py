@@ -193,9 +193,10 @@ def google_spend_by_ad_group(spark: SparkSession, root: str, run: RunDates | Non
     return google_ads.google_spend_by_ad_group(i.table("google_ad_stats"), i.mapping())
 
 
-def google_spend_leads(spark: SparkSession, root: str, run: RunDates | None = None) -> DataFrame:
+def google_spend_leads(spark: SparkSession, root: str, run: RunDates | None = None, additive: bool = False) -> DataFrame:
+    """Google spend beside lead counts; ``additive`` makes its sums equal the spend and the events."""
     i = Inputs(spark, root, run)
-    return google_ads.google_spend_leads(i.events(), i.table("google_ad_stats"), i.mapping(), i.current())
+    return google_ads.google_spend_leads(i.events(), i.table("google_ad_stats"), i.mapping(), i.current(), additive)
 
 
 # ---------------------------------------------------------------- budgets
@@ -583,13 +584,6 @@ def location_metrics(spark: SparkSession, root: str, run: RunDates | None = None
     return listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), i.run.load_time)
 
 
-def _working_target(spark: SparkSession, i: Inputs, job: str) -> str:
-    """A writable copy of the loaded listing table, partitioned by day."""
-    target = f"{run_folder(spark, job)}/location_daily"
-    sinks.overwrite_partitioned(i.table("location_daily"), target, ["date"], ["location_id"])
-    return target
-
-
 def _read_location_daily(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["location_daily"]).parquet(target).select(*LOCATION_DAILY_COLUMNS)
 
@@ -599,10 +593,9 @@ def _upsert(spark: SparkSession, target: str, updates: DataFrame) -> None:
     sinks.upsert_partitions(spark, target, rows, ["location_id", "date"], "date", LOCATION_DAILY_COLUMNS)
 
 
-def location_daily_upsert(spark: SparkSession, root: str, run: RunDates | None = None, target: str | None = None) -> DataFrame:
-    """Merge freshly computed listing rows into the loaded table; return the whole table."""
+def location_daily_upsert(spark: SparkSession, root: str, target: str, run: RunDates | None = None) -> DataFrame:
+    """Merge freshly computed listing rows into the loaded table at ``target``, partitioned by date; return the whole table."""
     i = Inputs(spark, root, run)
-    target = target or _working_target(spark, i, "location_daily_upsert")
     updates = listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), i.run.load_time)
     _upsert(spark, target, updates)
     return _read_location_daily(spark, target)
@@ -628,11 +621,10 @@ def location_load_report(
     return report
 
 
-def listing_daily_load(spark: SparkSession, root: str, run: RunDates | None = None, target: str | None = None) -> DataFrame:
-    """Reload days T-8..T-2 for every verified location and upsert them; report per location."""
+def listing_daily_load(spark: SparkSession, root: str, target: str, run: RunDates | None = None) -> DataFrame:
+    """Reload days T-8..T-2 for every verified location and upsert them into ``target``; report per location."""
     i = Inputs(spark, root, run)
     folder = run_folder(spark, "listing_daily_load")
-    target = target or _working_target(spark, i, "listing_daily_load")
     run_day = i.run.load_time.date()
     window = (run_day - _dt.timedelta(days=8), run_day - _dt.timedelta(days=2))
     responses = listings.visible_responses(i.table("listing_responses"), i.run.load_time)
@@ -650,17 +642,16 @@ def listing_daily_load(spark: SparkSession, root: str, run: RunDates | None = No
 def location_metrics_backfill(
     spark: SparkSession,
     root: str,
+    target: str,
     start: _dt.date,
     end: _dt.date,
     run: RunDates | None = None,
-    target: str | None = None,
 ) -> DataFrame:
-    """Recompute listing rows for ``start..end`` (inclusive) and upsert them."""
+    """Recompute listing rows for ``start..end`` (inclusive) and upsert them into ``target``."""
     if start > end:
         raise ValueError(f"backfill start {start} is after end {end}")
     i = Inputs(spark, root, run)
     folder = run_folder(spark, "location_metrics_backfill")
-    target = target or _working_target(spark, i, "location_metrics_backfill")
     updates = sinks.materialize(
         listings.location_metrics(i.eligible_locations(), i.table("listing_responses"), i.run.load_time, (start, end)),
         f"{folder}/updates",

@@ -6,7 +6,7 @@ campaigns whose names start with its key (or carry no name at all).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens import config
@@ -82,7 +82,24 @@ def google_spend_by_ad_group(stats: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def google_spend_leads(events: DataFrame, stats: DataFrame, mapping: DataFrame, current: DataFrame) -> DataFrame:
+def _numbered(side: DataFrame, prefix: str, *order: str) -> DataFrame:
+    """Adds how many rows of ``side`` share a client, day, campaign and ad group, and each one's place among them."""
+    names = F.coalesce("campaign_name", F.lit(config.NO_CAMPAIGN)), F.coalesce("ad_group_name", F.lit(config.NO_AD_GROUP))
+    same = Window.partitionBy("cg_id", "report_date", *names)
+    place = F.row_number().over(same.orderBy("campaign_id", "campaign_name", "ad_group_name", *order))
+    return side.withColumn(f"_{prefix}_rows", F.count(F.lit(1)).over(same)).withColumn(f"_{prefix}_row", place)
+
+
+def _dealt(amount: Column, row: Column, rows: Column) -> Column:
+    """The part of a whole ``amount`` that ``row`` of ``rows`` gets; the first rows share what is left over."""
+    left_over = F.pmod(amount, rows)
+    part = F.call_function("div", amount - left_over, rows) + (row <= left_over).cast("long")
+    return F.when(rows.isNull(), amount).otherwise(part)
+
+
+def google_spend_leads(
+    events: DataFrame, stats: DataFrame, mapping: DataFrame, current: DataFrame, additive: bool = False
+) -> DataFrame:
     """Google spend beside the 22 CRM counts per client, day, campaign and ad group.
 
     ``events`` are parsed web events (``property_id``, ``event_date_as_date``);
@@ -91,6 +108,11 @@ def google_spend_leads(events: DataFrame, stats: DataFrame, mapping: DataFrame,
     campaigns (or unnamed ones) count, on both sides.  The sides meet on client,
     day, campaign name and ad group, with missing names equal to their defaults.
     Campaign fields prefer the event side, client fields the ad side.
+
+    Where several ads meet several sources, each pair is a row that repeats the ad's
+    amounts and the source's counts.  With ``additive``, amounts are dealt out over an
+    ad's rows and counts over a source's, to the micro, so that sums over the report
+    equal the spend and the events; the rates stay those of the whole ad.
     """
     dim = current.select(
         F.col("cg_id"),
@@ -139,6 +161,8 @@ def google_spend_leads(events: DataFrame, stats: DataFrame, mapping: DataFrame,
         )
         .join(dim.drop("property_id"), "cg_id", "left")
     )
+    if additive:
+        ev, ads = _numbered(ev, "source", "source"), _numbered(ads, "ad", "ad_name")
     e = ev.alias("e")
     a = ads.alias("a")
     cond = (
@@ -154,6 +178,13 @@ def google_spend_leads(events: DataFrame, stats: DataFrame, mapping: DataFrame,
         )
     )
     joined = a.join(e, cond, "full")
+
+    def own(column: str) -> Column:
+        if not additive:
+            return F.coalesce(F.col(column), F.lit(0))
+        other = "e._source" if column.startswith("a.") else "a._ad"
+        return F.coalesce(_dealt(F.col(column), F.col(f"{other}_row"), F.col(f"{other}_rows")), F.lit(0))
+
     spend = F.coalesce(F.col("a._micros"), F.lit(0)) / 1e6
     report_date = F.coalesce(F.col("a.report_date"), F.col("e.report_date"))
     return joined.select(
@@ -175,10 +206,10 @@ def google_spend_leads(events: DataFrame, stats: DataFrame, mapping: DataFrame,
         ),
         F.coalesce(F.col("a.ad_name"), F.lit(config.NO_AD)).alias("ad_name"),
         F.coalesce(F.col("e.source"), F.lit(config.NO_SOURCE)).alias("source"),
-        *[F.coalesce(F.col(f"e.{n}"), F.lit(0)).alias(n) for n in GHL],
-        spend.alias("total_spend"),
-        F.coalesce(F.col("a.total_impressions"), F.lit(0)).alias("total_impressions"),
-        F.coalesce(F.col("a.total_clicks"), F.lit(0)).alias("total_clicks"),
+        *[own(f"e.{n}").alias(n) for n in GHL],
+        (own("a._micros") / 1e6).alias("total_spend"),
+        own("a.total_impressions").alias("total_impressions"),
+        own("a.total_clicks").alias("total_clicks"),
         F.coalesce(C.safe_divide(spend, F.col("a.total_clicks")), F.lit(0.0)).alias("avg_cpc"),
         F.coalesce(C.safe_divide(spend, F.col("a.total_impressions")) * 1000.0, F.lit(0.0)).alias("avg_cpm"),
         F.coalesce(C.safe_divide(F.col("a.total_clicks"), F.col("a.total_impressions")), F.lit(0.0)).alias("ctr"),

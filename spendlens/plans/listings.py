@@ -112,6 +112,7 @@ def location_metrics(
     responses: DataFrame,
     load_time: _dt.datetime,
     date_range: tuple[_dt.date, _dt.date] | None = None,
+    with_fetch_time: bool = False,
 ) -> DataFrame:
     """One wide row per eligible location and day.
 
@@ -119,7 +120,8 @@ def location_metrics(
     within it the last point of each metric counts; a NULL value or a missing
     metric is 0; an unknown metric creates the day without adding a column.
     A location that several accounts list counts once, for the greatest account id.
-    ``date_range`` (inclusive) limits the days produced.
+    ``date_range`` (inclusive) limits the days produced.  ``with_fetch_time`` adds
+    ``fetched_at``, the moment of the fetch that won.
     """
     flagged = _with_points(responses).withColumn("_ok", _usable(F.col("_points"))).filter(F.col("_ok"))
     pts = flagged.select(
@@ -163,6 +165,7 @@ def location_metrics(
         "date",
         *[F.col(m).cast("long").alias(m) for m in METRICS],
         C.utc_timestamp(load_time).alias("load_timestamp"),
+        *(["fetched_at"] if with_fetch_time else []),
     )
 
 

@@ -134,25 +134,38 @@ def upsert_partitions(
     keys: Sequence[str],
     partition_col: str,
     columns: Sequence[str],
+    newest_by: str | None = None,
 ) -> None:
     """Replace-or-insert ``updates`` into the Parquet table at ``target`` by ``keys``.
 
     Target rows whose key has an update are replaced by the update; all other
     rows stay; nothing is deleted.  Only partitions that receive updates are
-    rewritten.  ``updates`` must hold at most one row per key.
+    rewritten.  With ``newest_by``, an update that is older in this column than
+    the row it would replace is left out, so updates may arrive in any order.
+    The updates are computed once; more than one for a key is a ``ValueError``,
+    and the table stays as it was.
     """
-    schema = updates.select(*columns).schema
     order = [k for k in keys if k != partition_col]
-    if not has_data(spark, target):
-        balanced(updates.select(*columns), [partition_col], order).write.mode("overwrite").partitionBy(partition_col).parquet(target)
-        return
-    staged = updates.select(*columns)
-    touched = staged.select(partition_col).distinct()
-    current = spark.read.schema(schema).parquet(target).select(*columns)
-    in_touched = current.join(touched, partition_col, "left_semi")
-    kept = in_touched.join(staged.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(staged)
-    rewrite_partitions(merged, target, [partition_col], order)
+    exists, staging = has_data(spark, target), f"{target.rstrip('/')}/_updates_{uuid.uuid4().hex}"
+    updates = updates.select(*columns)
+    try:
+        updates.write.parquet(staging)
+        staged = spark.read.schema(updates.schema).parquet(staging)
+        if not staged.groupBy(*keys).count().filter("count > 1").isEmpty():
+            raise ValueError(f"several updates share one key of {', '.join(keys)}")
+        if not exists:
+            append(staged, target, [partition_col], order)
+            return
+        current = spark.read.schema(updates.schema).parquet(target).select(*columns)
+        in_touched = current.join(staged.select(partition_col).distinct(), partition_col, "left_semi")
+        if newest_by:
+            known = in_touched.groupBy(*keys).agg(F.max(newest_by).alias("_known"))
+            older = F.coalesce(F.col(newest_by) < F.col("_known"), F.col("_known").isNotNull())
+            staged = staged.join(known, list(keys), "left").filter(~older).select(*columns)
+        kept = in_touched.join(staged.select(*keys), list(keys), "left_anti")
+        rewrite_partitions(kept.select(*columns).unionByName(staged), target, [partition_col], order)
+    finally:
+        remove_own_folder(spark, staging)
 
 
 def write_outbox(df: DataFrame, path: str, mode: str = "append") -> None:

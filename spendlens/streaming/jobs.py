@@ -90,14 +90,15 @@ def start_location_stream(
 
     ``foreachBatch`` runs the batch plan and the partition upsert; the merge is
     idempotent, so a batch replayed after a failure writes the same rows.
-    Files must land in fetch order for the latest fetch to win.
+    The target keeps each row's ``fetched_at``, so the latest fetch wins in whatever
+    order files land; rows without one give way to any fetch.  Responses of a
+    location that were fetched at the same moment belong in one file.
     """
+    columns = [*LOCATION_DAILY_COLUMNS, "fetched_at"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = check_required(location_metrics(locations, batch, load_time), REQUIRED_COLUMNS)
-        sinks.upsert_partitions(
-            batch.sparkSession, target, rows, ["location_id", "date"], "date", LOCATION_DAILY_COLUMNS
-        )
+        rows = check_required(location_metrics(locations, batch, load_time, with_fetch_time=True), REQUIRED_COLUMNS)
+        sinks.upsert_partitions(batch.sparkSession, target, rows, ["location_id", "date"], "date", columns, "fetched_at")
 
     return (
         _source(spark, "listing_responses", landing, max_files_per_batch)

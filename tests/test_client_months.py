@@ -7,7 +7,9 @@ import json
 
 import pytest
 
-from spendlens.plans import attribution, clients, crm, scorecard, spend_checks
+from dates import RUN
+from spendlens import jobs
+from spendlens.plans import attribution, clients, crm, google_ads, scorecard, spend_checks
 from test_cases import TS, event, insight, make
 
 SINCE = dt.date(2024, 11, 1)
@@ -150,3 +152,33 @@ def test_reported_spend_is_explained(spark):
         "meta": (17.5, 5.0, 0.5, 10.0, 22.0),
         "google": (1.01, 1.01, 0.0, 0.0, 0.0),
     }
+
+
+def test_dealt_google_spend_adds_up_to_the_micro(spark):
+    """Three ads meet two sources; another ad has no leads, another lead no ad."""
+    stats = [
+        dict(customer_id=11, segments_date=dt.date(2025, 1, 5), campaign_id=1, campaign_name="C", ad_group_name=group, ad_group_ad_ad_name=ad,
+             metrics_cost_micros=micros, metrics_impressions=7, metrics_clicks=1)
+        for group, ad, micros in (("G", "x", 1_000_001), ("G", "y", 5), ("G", None, -3), ("alone", "z", 9))
+    ]
+    mapping = spark.createDataFrame([("CG1", "1-1")], "cg_id string, google_ad_id string")
+    current = spark.createDataFrame([("CG1", "p1", "Clinic", 5)], "cg_id string, ga4_property_id string, client_name string, google_monthly_ad_budget int")
+    traffic = "struct<manual_campaign_id:string,manual_campaign_name:string,manual_content:string,manual_source:string>"
+    lead = google_ads.GHL[0]
+    events = [("p1", dt.date(2025, 1, 5), lead, ("1", "C", group, source)) for group, source in [("G", "s1")] * 4 + [("G", "s2"), ("other", "s1")]]
+    events = spark.createDataFrame(events, f"property_id string, event_date_as_date date, event_name string, collected_traffic_source {traffic}")
+    stats = make(spark, "google_ad_stats", stats)
+    pairs = google_ads.google_spend_leads(events, stats, mapping, current).collect()
+    dealt = google_ads.google_spend_leads(events, stats, mapping, current, additive=True).collect()
+    assert len(pairs) == len(dealt) == 3 * 2 + 2
+    micros = [round(r["total_spend"] * 1e6) for r in dealt]
+    assert sum(micros) == 1_000_001 + 5 - 3 + 9 and sum(r[lead] for r in dealt) == 6
+    assert sorted(round(r["total_spend"] * 1e6) for r in dealt if r["ad_name"] == "x") == [500_000, 500_001]
+    assert sum(r["total_impressions"] for r in dealt) == 28 and sum(r["total_clicks"] for r in dealt) == 4
+    assert {(r["ad_name"], r["source"], r["avg_cpc"]) for r in pairs} == {(r["ad_name"], r["source"], r["avg_cpc"]) for r in dealt}
+
+
+def test_dealt_google_spend_equals_the_daily_spend(spark, small_root):
+    report = jobs.google_spend_leads(spark, small_root, RUN, additive=True).agg({"total_spend": "sum"}).first()[0]
+    daily = jobs.google_daily_spend(spark, small_root, RUN).agg({"google_ads_actual_spend": "sum"}).first()[0]
+    assert report == pytest.approx(daily, abs=1e-6) and daily > 0

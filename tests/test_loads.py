@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from dates import RUN
@@ -11,6 +12,7 @@ from spendlens import jobs
 from spendlens.plans import listings, rollups
 from spendlens.sources import sinks
 from spendlens.sources.tables import LOCATION_DAILY_COLUMNS, SCHEMAS, read_table
+from spendlens.streaming.jobs import start_location_stream
 
 
 def test_daily_load_skips_a_loaded_day(spark, small_root, tmp_path):
@@ -93,6 +95,35 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark, tmp_path):
         assert got == [("A", "2025-02-01", 9), ("B", "2025-02-01", 1), ("C", "2025-02-02", 5), ("D", "2025-02-01", 3)]
 
 
+def test_upsert_refuses_two_updates_of_one_key(spark, tmp_path):
+    target, columns = str(tmp_path / "t"), ["k", "day", "v"]
+    rows = spark.createDataFrame([(1, "a", 1)], "k int, day string, v int")
+    sinks.upsert_partitions(spark, target, rows, ["k", "day"], "day", columns)
+    twice = spark.createDataFrame([(1, "a", 2), (1, "a", 3)], rows.schema)
+    with pytest.raises(ValueError, match="k, day"):
+        sinks.upsert_partitions(spark, target, twice, ["k", "day"], "day", columns)
+    assert [tuple(r) for r in spark.read.schema(rows.schema).parquet(target).select(*columns).collect()] == [(1, "a", 1)]
+
+
+def test_late_fetches_never_replace_newer_ones(spark, small_root, tmp_path):
+    """Responses that land newest first give the same table as one batch over all of them."""
+    i = jobs.Inputs(spark, small_root, RUN)
+    responses, locations = i.table("listing_responses"), i.eligible_locations()
+    months = [r[0] for r in responses.select(F.date_format("fetched_at", "yyyy-MM")).distinct().collect()]
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "daily")
+    i.table("location_daily").write.partitionBy("date").parquet(target)
+    assert len(months) > 1
+    for month in sorted(months, reverse=True):
+        late = responses.filter(F.date_format("fetched_at", "yyyy-MM") == month)
+        late.repartition(2, "location_id", "fetched_at").write.mode("append").parquet(landing)
+        start_location_stream(spark, landing, target, str(tmp_path / "progress"), locations, RUN.load_time, 1).awaitTermination()
+    batch = str(tmp_path / "batch")
+    i.table("location_daily").write.partitionBy("date").parquet(batch)
+    expected = jobs.location_daily_upsert(spark, small_root, batch, RUN)
+    found = spark.read.schema(SCHEMAS["location_daily"]).parquet(target).select(*LOCATION_DAILY_COLUMNS)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
 def test_required_columns_are_checked(spark):
     df = spark.createDataFrame([("x", None)], "store_id string, location_id string")
     checked = listings.check_required(df, ("location_id",))
@@ -106,7 +137,7 @@ def test_required_columns_are_checked(spark):
 
 def test_backfill_rejects_an_inverted_range(spark, small_root):
     try:
-        jobs.location_metrics_backfill(spark, small_root, start=dt.date(2025, 1, 2), end=dt.date(2025, 1, 1))
+        jobs.location_metrics_backfill(spark, small_root, "unused", start=dt.date(2025, 1, 2), end=dt.date(2025, 1, 1))
     except ValueError:
         return
     raise AssertionError("start after end must be rejected")
@@ -115,7 +146,7 @@ def test_backfill_rejects_an_inverted_range(spark, small_root):
 def test_daily_listing_load_upserts_the_window(spark, small_root, tmp_path):
     target = str(tmp_path / "location_daily")
     read_table(spark, small_root, "location_daily").write.partitionBy("date").parquet(target)
-    updates = jobs.listing_daily_load(spark, small_root, RUN, target)
+    updates = jobs.listing_daily_load(spark, small_root, target, RUN)
     days = {r.date for r in updates.select("date").distinct().collect()}
     assert days <= {dt.date(2025, 2, 21) + dt.timedelta(days=k) for k in range(7)}
     after = spark.read.schema(SCHEMAS["location_daily"]).parquet(target)
