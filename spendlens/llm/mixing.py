@@ -45,15 +45,21 @@ def share_out(children: DataFrame, parent: list[str]) -> DataFrame:
 
 
 def _weight(column: str, weights: Mapping[str, float] | None) -> Column:
-    """The weight of a value; values without one share the least weight given, and all weigh 1 without any."""
+    """The weight of a value; values without one have the least weight above 0, and all weigh 1 without any."""
     if not weights:
         return F.lit(1.0)
-    pairs = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
-    return F.coalesce(F.try_element_at(pairs, F.col(column)), F.lit(float(min(weights.values()))))
+    pairs = F.create_map(*(F.lit(x) for value, weight in weights.items() for x in (value, float(weight))))
+    return F.coalesce(F.try_element_at(pairs, F.col(column)), F.lit(float(min((w for w in weights.values() if w > 0), default=1))))
 
 
 def source_budgets(sizes: DataFrame, budget: float | None, max_epochs: int, weights: Mapping[str, Mapping[str, float]]) -> DataFrame:
-    """Token budget of every source from its ``tokens``; ``budget`` defaults to all tokens there are."""
+    """Token budget of every source from its ``tokens``; ``budget`` defaults to all tokens there are.
+
+    A weight of 0 leaves a value out: its sources get no budget, and their tokens don't count.
+    """
+    for level, given in weights.items():
+        if given and min(given.values()) <= 0:
+            sizes = sizes.filter(_weight(level, given) > 0)
     capacity = sizes.select(*LEVELS, (F.col("tokens") * float(max_epochs)).alias("capacity"), "tokens")
     total = F.sum("tokens") if budget is None else F.lit(float(budget))
     # One row: the root of the tree.
@@ -81,6 +87,7 @@ def mix(
     ``doc_id``, ``text``, ``lang`` and ``source``; ``domain`` is an SQL expression.  Tokens are words between blanks.  Null
     languages and sources are sources of their own.  Null and empty texts have no tokens
     and join the first epoch, so they cost nothing.  Rows with equal ids keep together.
+    Texts of a value that weighs 0 are left out, unless they have no tokens.
     A source's last epoch ends before the document that would exceed its budget, except
     that a source with any budget keeps its first document.
     """

@@ -28,9 +28,10 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
+#: The end of a line, also written out as in JSON strings, and the next one's indentation, as in YAML.
+BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*")
 #: Base64 that may be wrapped over lines, and hexadecimal in either case.  Other text may follow on the next line.
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n(?!-----)[A-Za-z0-9+/_-]+)*={0,2}")
-LINE = re.compile(r"[^\r\n]+")
+ENCODED = re.compile(rf"[A-Za-z0-9+/_-]{{40,}}(?:{BREAK.pattern}(?!-----)[A-Za-z0-9+/_-]+)*={{0,2}}")
 #: Characters of a key's first line, at least, and those that show what it is.
 LEAST_LINE, HEAD = 40, 48
 HEX_TEXT = re.compile(r"(?:[0-9a-f]{2}|[0-9A-F]{2}){24,}")
@@ -43,6 +44,8 @@ KINDS = PATTERN_KINDS + CONFIRMED_KINDS
 #: First bytes of an OpenSSH private key, and the names that start public ones.
 SSH_PRIVATE = b"openssh-key-v1\0"
 SSH_NAMES = (b"ssh-", b"ecdsa-sha2-", b"sk-")
+#: Object ids of password-based encryption (PKCS #5 and #12) start so.
+PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 _INTEGER, _BITS, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x03, 0x04, 0x06, 0x30
 
 Span = tuple[int, int, str]
@@ -80,7 +83,7 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_der_key(data: bytes) -> bool:
-    """True for RSA, EC and PKCS #8 private keys and for public keys with an algorithm."""
+    """True for RSA, EC and PKCS #8 private keys, encrypted ones too, and for public keys with an algorithm."""
     outer = der_items(data)
     if not outer or len(outer) != 1 or outer[0][0] != _SEQUENCE:
         return False
@@ -92,7 +95,8 @@ def is_der_key(data: bytes) -> bool:
     named = bool(algorithm) and algorithm[0][0] == _OBJECT_ID
     rsa = len(tags) >= 9 and set(tags[:9]) == {_INTEGER}
     curve = tags[:2] == [_INTEGER, _OCTETS] and fields[0][1] == b"\1"
-    return rsa or curve or named and (tags[:3] == [_INTEGER, _SEQUENCE, _OCTETS] or tags == [_SEQUENCE, _BITS])
+    encrypted = tags == [_SEQUENCE, _OCTETS] and named and algorithm[0][1].startswith(PASSWORD_BASED)
+    return rsa or curve or encrypted or named and (tags[:3] == [_INTEGER, _SEQUENCE, _OCTETS] or tags == [_SEQUENCE, _BITS])
 
 
 def is_ssh_key(data: bytes) -> bool:
@@ -132,7 +136,8 @@ def ssh_sizes(data: bytes) -> list[int]:
 
 def encoded_keys(run: str) -> Iterator[Span]:
     """Keys in lines of encoded text.  Each starts and ends with a line; the longest run of lines that parses wins."""
-    lines = [m.span() for m in LINE.finditer(run)]
+    breaks = [m.span() for m in BREAK.finditer(run)]
+    lines = list(zip([0, *(end for _, end in breaks)], [*(start for start, _ in breaks), len(run)], strict=True))
     text = "".join(run[start:end] for start, end in lines).rstrip("=")
     ends = [min(end, len(text)) for end in accumulate(end - start for start, end in lines)]
     starts = [0, *ends[:-1]]
@@ -189,7 +194,9 @@ def pattern_spans(text: str) -> list[Span]:
 def confirmed_spans(text: str) -> list[Span]:
     found = [(*m.span(), "jwt") for m in SIGNED_TOKEN.finditer(text) if is_token_header(m[1])] if "eyJ" in text else []
     for match in ENCODED.finditer(text):
-        found += [(match.start() + start, match.start() + end, kind) for start, end, kind in encoded_keys(match[0])]
+        # The letter of a written-out line end belongs to no key.
+        at = match.start() + text.startswith("\\n", max(match.start() - 1, 0))
+        found += [(at + start, at + end, kind) for start, end, kind in encoded_keys(text[at : match.end()])]
     return found
 
 

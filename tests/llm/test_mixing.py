@@ -65,3 +65,11 @@ def test_odd_rows(spark):
     assert found[1] == found[2] == 1 and found[3] in (2, 4, 6, 8) and found[None] >= 1
     assert mix(docs.limit(0)).count() == 0
     assert mix(docs.filter(F.col("doc_id") < 3)).count() == 2
+
+
+def test_a_weight_of_zero_leaves_a_value_out(spark):
+    docs = spark.createDataFrame([(i, "a b c", ("en", "fr", "de")[i % 3], "s", None) for i in range(90)], KIND)
+    found = Counter(r["lang"] for r in mix(docs, 120, weights={"lang": {"en": 2, "fr": 0}}).collect())
+    assert set(found) == {"en", "de"} and abs(sum(found.values()) - 40) <= 2
+    sizes = spark.createDataFrame([("a", lang, "x", 9) for lang in ("en", "fr")], "domain string, lang string, source string, tokens long")
+    assert [(r["lang"], r["given"]) for r in source_budgets(sizes, None, 1, {"lang": {"fr": 0}}).collect()] == [("en", 9.0)]

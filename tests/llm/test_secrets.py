@@ -63,6 +63,21 @@ def test_unpadded_keys_before_more_text():
     assert confirmed_spans(private + "\nmore text") == [(0, len(private), "ssh_key")]
 
 
+def test_keys_in_json_and_yaml():
+    for data in (RSA, PUBLIC, PUBLIC[:-1] + b"\xff"):
+        lines = wrapped(data).split("\n")
+        for line_end in ("\\n", "\\r\\n", "\n    ", "\r\n\t"):
+            key = line_end.join(lines)
+            text = f'{{"key": "-----BEGIN KEY-----{line_end}{key}{line_end}-----END KEY-----{line_end}"}}'
+            assert [(text[a:b], kind) for a, b, kind in confirmed_spans(text)] == [(key, "der_key")]
+
+
+def test_encrypted_private_keys():
+    scheme, digest = bytes.fromhex("2a864886f70d01050d"), bytes.fromhex("608648016503040201")
+    made = [der(0x30, der(0x30, der(6, name) + der(5, b"")) + der(4, b"\3" * 64)) for name in (scheme, digest)]
+    assert is_der_key(made[0]) and not is_der_key(made[1])  # the second is a signed digest
+
+
 def test_keys_on_consecutive_lines():
     key = base64.b64encode(SSH).decode()
     assert len(SSH) % 3 == 0
