@@ -12,8 +12,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from spendlens import config
 
-# Leading and trailing Unicode white space, including tabs and no-break spaces.
-_UTRIM = r"(?U)^\s+|\s+$"
+# Every character that Unicode calls white space, including tabs and no-break spaces.
+_WHITE_SPACE = "".join(map(chr, (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 
 ATTRIBUTE_ARRAY = ArrayType(
     StructType([StructField("id", StringType()), StructField("text", StringType())])
@@ -26,7 +26,7 @@ def _col(c: Column | str) -> Column:
 
 def utrim(c: Column | str) -> Column:
     """Trim Unicode white space on both ends (Spark's ``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _UTRIM, "")
+    return F.trim(_col(c), F.lit(_WHITE_SPACE))
 
 
 # ---------------------------------------------------------------- client keys

@@ -12,7 +12,9 @@ from __future__ import annotations
 import dataclasses
 import datetime as _dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -444,18 +446,30 @@ def reporting_refresh(spark: SparkSession, root: str, shards: str, tables: str,
     """
     i = Inputs(spark, root, run)
     stored = Inputs(spark, root, dataclasses.replace(i.run, tables=tables))
-    events_loaded = shard_loads.load_new_shards(spark, shards, f"{tables}/events", f"{tables}/audit", i.run.today)
-    builds = {
-        "client_mapping": i.mapping,
+    spend = {
         "meta_ads_daily": lambda: meta_ads.meta_ads_daily(i.table("ad_insights"), stored.mapping(), i.run.today, i.run.since),
         "google_daily_spend": lambda: google_ads.google_daily_spend(i.table("google_ad_stats"), stored.mapping()),
+    }
+    reports = {
         "meta_spend_leads": stored.spend_leads,
         "leads_and_spend": lambda: _leads_and_spend(stored, stored.mapping()),
         "budget_tracker_full": lambda: budgets.budget_tracker_full(stored.meta_daily(), stored.google_daily(), stored.mapping()),
     }
-    status = {"events": "SUCCESS" if events_loaded else "FAILED"}
-    for name, build in builds.items():
-        status[name] = refresh.replace_table(spark, build, tables, name, i.run.today)
+
+    @inheritable_thread_target(spark)
+    def replace_inputs() -> dict[str, tuple[str, str]]:
+        mapping = refresh.replace_tables(spark, {"client_mapping": i.mapping}, tables)
+        return mapping | refresh.replace_tables(spark, spend, tables)
+
+    with ThreadPoolExecutor(1) as pool:  # the events need none of these tables, nor these the events
+        replaced = pool.submit(replace_inputs)
+        events_loaded = shard_loads.load_new_shards(spark, shards, f"{tables}/events", f"{tables}/audit", i.run.today)
+        outcomes = replaced.result()
+    refresh.log_tables(spark, outcomes, tables, i.run.today)
+    made = refresh.replace_tables(spark, reports, tables)
+    refresh.log_tables(spark, made, tables, i.run.today)
+    status = {name: outcome for name, (outcome, _) in (outcomes | made).items()}
+    status["events"] = "SUCCESS" if events_loaded else "FAILED"
     return refresh.stored_tables(spark, tables, status)
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +29,32 @@ STORED_TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
 }
 
 
-def replace_table(spark: SparkSession, build: Callable[[], DataFrame], tables: str, name: str, run_date: _dt.date) -> str:
-    """Store what ``build`` gives as the new version of a table; the logged outcome, ``SUCCESS`` or ``FAILED``."""
-    try:
-        versions.publish(build(), f"{tables}/{name}")
-        status, message = "SUCCESS", "replaced"
-    except (PySparkException, Py4JError) as error:
-        status, message = "FAILED", error_text(error)
-    log = spark.createDataFrame([(run_date, None, name, status, message)], AUDIT_SCHEMA)
-    sinks.append(log.coalesce(1), f"{tables}/audit")
-    return status
+def replace_tables(
+    spark: SparkSession, builds: dict[str, Callable[[], DataFrame]], tables: str
+) -> dict[str, tuple[str, str]]:
+    """Store what each of ``builds`` gives as the new version of its table; status and message by table name.
+
+    The tables must not depend on each other: they are built at the same time, so that
+    one fills the cores that the last tasks of another leave idle.
+    """
+
+    @inheritable_thread_target(spark)
+    def replace(name: str) -> tuple[str, str]:
+        try:
+            versions.publish(builds[name](), f"{tables}/{name}")
+            return "SUCCESS", "replaced"
+        except (PySparkException, Py4JError) as error:
+            return "FAILED", error_text(error)
+
+    with ThreadPoolExecutor(len(builds)) as pool:
+        started = {name: pool.submit(replace, name) for name in builds}
+        return {name: outcome.result() for name, outcome in started.items()}
+
+
+def log_tables(spark: SparkSession, outcomes: dict[str, tuple[str, str]], tables: str, run_date: _dt.date) -> None:
+    """Add the outcomes of :func:`replace_tables` to the audit log, which takes one writer at a time."""
+    rows = [(run_date, None, name, status, message) for name, (status, message) in outcomes.items()]
+    sinks.append(spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1), f"{tables}/audit")
 
 
 def stored_tables(spark: SparkSession, tables: str, status: dict[str, str]) -> DataFrame:

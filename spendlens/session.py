@@ -15,13 +15,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC clock, ANSI arithmetic guarded by try_*
-# functions, adaptive execution for skew and partition coalescing.
+# functions, adaptive execution for skew and partition coalescing, and at most 256
+# tasks to list folders (else one for each of many thousand event shards).
 SESSION_SETTINGS: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
 }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import threading
 from collections import Counter
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dates import RUN
 from spendlens import jobs
-from spendlens.plans import meta_ads, rollups, shard_loads
+from spendlens.plans import meta_ads, refresh, rollups, shard_loads
 from spendlens.plans.attribution import parsed_events
 from spendlens.sources import sinks, versions
 from spendlens.sources.tables import read_table
@@ -109,6 +110,22 @@ def test_refresh_stores_what_the_reports_return(spark, small_root, exported, tmp
     assert status(spark, tables)["FAILED"] == 1
 
 
+def test_independent_tables_are_built_at_the_same_time(spark, tmp_path):
+    both_started = threading.Barrier(2, timeout=60)
+
+    def build():
+        both_started.wait()
+        return spark.range(3)
+
+    def fail():
+        return spark.read.parquet(str(tmp_path / "missing"))
+
+    builds = {"one": build, "two": build, "broken": fail}
+    outcomes = refresh.replace_tables(spark, builds, str(tmp_path))
+    assert {name: status for name, (status, _) in outcomes.items()} == {"one": "SUCCESS", "two": "SUCCESS", "broken": "FAILED"}
+    assert versions.current(spark, str(tmp_path / "two")).count() == 3
+
+
 def test_reports_can_read_stored_tables_only(spark, small_root, tmp_path):
     tables = str(tmp_path / "tables")
     jobs.reporting_refresh(spark, small_root, str(tmp_path / "none"), tables, RUN)
